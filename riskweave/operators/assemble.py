@@ -45,10 +45,16 @@ def marker(offset: int) -> Column:
     return F.array(entry(offset, F.lit(0.0)))
 
 
+def entries_sql(pairs: list[tuple[int, str]]) -> str:
+    """SQL for an array of (index, value) structs from literal indices and column names."""
+    items = ", ".join(f"named_struct('index', {i}, 'value', CAST({c} AS DOUBLE))" for i, c in pairs)
+    return f"array({items})"
+
+
 def offset_feature_block(block: DataFrame, keys: list[str], value_cols: list[str], offset: int) -> DataFrame:
     """Block columns as entries whose local index (column position) is shifted by ``offset``."""
     return block.select(
-        *keys, entries([(offset + i, F.col(c)) for i, c in enumerate(value_cols)]).alias("entries")
+        *keys, F.expr(entries_sql([(offset + i, c) for i, c in enumerate(value_cols)])).alias("entries")
     )
 
 
@@ -77,9 +83,7 @@ def profile_entries(profile: DataFrame) -> DataFrame:
 
 
 def bill_entries(bill: DataFrame) -> DataFrame:
-    return bill.select(
-        "user_id", "loan_ts", entries([(i, F.col(c)) for i, c in bill_columns()]).alias("bill_e")
-    )
+    return bill.select("user_id", "loan_ts", F.expr(entries_sql(bill_columns())).alias("bill_e"))
 
 
 def bank_entries(bank: DataFrame) -> DataFrame:

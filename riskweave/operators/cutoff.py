@@ -18,6 +18,8 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 # At most this many salt buckets for one key.
 DEFAULT_MAX_SALTS = 2_048
+# A per-key table of at most this many rows (a few tens of bytes each) is broadcast.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def before_cutoff(ts: Column | str = "ts", cutoff: Column | str = "loan_ts") -> Column:
@@ -48,6 +50,19 @@ def hot_keys(
     )
 
 
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows; counted once per DataFrame.
+
+    The count stops after ``max_rows + 1`` rows, so the check stays cheap on a large table.
+    """
+    cached = getattr(small, "_fits_broadcast", None)
+    if cached is not None and cached[0] == max_rows:
+        return cached[1]
+    ok = small.limit(max_rows + 1).count() <= max_rows
+    small._fits_broadcast = (max_rows, ok)
+    return ok
+
+
 def salted_join(
     events: DataFrame,
     small: DataFrame,
@@ -55,14 +70,19 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Equi-join ``events`` with a per-key table ``small`` on ``key``, splitting hot keys.
+    """Equi-join ``events`` with a per-key table ``small`` on ``key``, safe for hot keys.
 
-    ``how`` is ``inner`` or ``left`` (events kept). The salt of an event is a hash of the
-    whole row, so a retried task puts every row in the same bucket again.
+    ``how`` is ``inner`` or ``left`` (events kept). When ``small`` has at most
+    ``max_broadcast_rows`` rows it is broadcast: events never move, so a hot key costs
+    nothing extra. Beyond that, the hottest keys are salted: the salt of an event is a hash
+    of the whole row, so a retried task puts every row in the same bucket again.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if fits_broadcast(small, max_broadcast_rows):
+        return events.join(F.broadcast(small), key, how)
     hot = F.broadcast(hot_keys(events, key, rows_per_task, max_hot_keys))
     event_cols = events.columns
     salted_events = events.join(hot, key, "left").withColumn(

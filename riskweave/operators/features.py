@@ -26,76 +26,56 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def moment_aggregates(value: Column, prefix: str, stats=BANK_STATS) -> list[Column]:
-    """Aggregates for sum, count, mean, population variance and std of ``value``.
+def moment_exprs(value_sql: str, prefix: str, stats=BANK_STATS) -> list[Column]:
+    """Aggregates for the named statistics of the SQL expression ``value_sql``.
 
-    Nulls in ``value`` are ignored. Only sum, count and one variance buffer are kept per
-    value; mean and std are derived after aggregation. Use :func:`finish_moments` on the
-    result to produce the named statistics.
+    Sum, count, mean, population variance and std; nulls are ignored and an empty group
+    gives 0. Each statistic is one SQL expression string, so a block of many measures is
+    planned with few calls; Spark shares the sum, count and variance buffers among them.
     """
-    aggs = [
-        _zero(F.sum(value)).alias(f"{prefix}_sum"),
-        F.count(value).alias(f"{prefix}_count"),
-        _zero(F.var_pop(value)).alias(f"{prefix}_var"),
-    ]
-    return aggs
-
-
-def finish_moments(prefix: str, stats=BANK_STATS) -> list[Column]:
-    """Named statistics from the columns of :func:`moment_aggregates`, in ``stats`` order."""
-    out = {
-        "sum": F.col(f"{prefix}_sum"),
-        "count": F.col(f"{prefix}_count"),
-        "mean": F.when(F.col(f"{prefix}_count") > 0, F.col(f"{prefix}_sum") / F.col(f"{prefix}_count")).otherwise(
-            F.lit(0.0)
-        ),
-        "var": F.col(f"{prefix}_var"),
-        "std": F.sqrt(F.col(f"{prefix}_var")),
+    v = value_sql
+    sql = {
+        "sum": f"coalesce(sum({v}), 0D)",
+        "count": f"count({v})",
+        "mean": f"coalesce(sum({v}) / count({v}), 0D)",
+        "var": f"coalesce(var_pop({v}), 0D)",
+        "std": f"coalesce(sqrt(var_pop({v})), 0D)",
     }
-    return [out[s].alias(f"{prefix}_{s}") for s in stats]
+    return [F.expr(sql[s]).alias(f"{prefix}_{s}") for s in stats]
 
 
 def segment_stats(
     df: DataFrame,
     keys: list[str],
     value: str,
-    segments: dict[str, Column],
+    segments: dict[str, str],
     stats=BANK_STATS,
     extra_aggs: list[Column] | None = None,
 ) -> DataFrame:
     """Moments of ``value`` per key and named segment, in one aggregation.
 
-    ``segments`` maps a name to a row predicate; each yields ``<name>_<stat>`` columns.
+    ``segments`` maps a name to a SQL row predicate; each yields ``<name>_<stat>`` columns.
     """
     aggs = list(extra_aggs or [])
     for name, cond in segments.items():
-        aggs += moment_aggregates(F.when(cond, F.col(value)), name)
-    agg = df.groupBy(*keys).agg(*aggs)
-    extra = [c for c in agg.columns if c not in keys and not any(c.startswith(f"{n}_") for n in segments)]
-    out = [F.col(k) for k in keys] + [F.col(c) for c in extra]
-    for name in segments:
-        out += finish_moments(name, stats)
-    return agg.select(*out)
+        aggs += moment_exprs(f"CASE WHEN {cond} THEN {value} END", name, stats)
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def group_moments(bank: DataFrame) -> DataFrame:
     """Population mean, variance and std of amounts per user and transaction type."""
     rows = bank.where(F.col("txn_type").isNotNull())
-    agg = rows.groupBy("user_id", "txn_type").agg(*moment_aggregates(F.col("amount"), "m"))
-    return agg.select(
-        "user_id",
-        "txn_type",
-        F.col("m_count").alias("n"),
-        *[c.alias(c_name) for c, c_name in zip(finish_moments("m", ("mean", "var", "std")), ("mean", "variance", "std"))],
-    )
+    stats = moment_exprs("amount", "m", ("count", "mean", "var", "std"))
+    agg = rows.groupBy("user_id", "txn_type").agg(*stats)
+    return agg.selectExpr("user_id", "txn_type", "m_count AS n", "m_mean AS mean", "m_var AS variance", "m_std AS std")
 
 
-def bank_segments() -> dict[str, Column]:
+def bank_segments() -> dict[str, str]:
     """Salary = flag 1 with any type; income = flag 0 and type 0; spending = flag 0 and type 1."""
     return {
-        "salary": F.col("is_salary") == 1,
-        "income": (F.col("is_salary") == 0) & (F.col("txn_type") == 0),
-        "spend": (F.col("is_salary") == 0) & (F.col("txn_type") == 1),
+        "salary": "is_salary = 1",
+        "income": "is_salary = 0 AND txn_type = 0",
+        "spend": "is_salary = 0 AND txn_type = 1",
     }
 
 
@@ -115,20 +95,31 @@ def bill_prefix(status: int, measure: str) -> str:
 
 
 def bill_block(events: DataFrame, keys=("user_id", "loan_ts")) -> DataFrame:
-    """Bill block over already cut-off, valid bills: counts, then 88 statistics."""
-    aggs = [
-        F.count(F.lit(1)).alias("bill_count"),
-        F.count_distinct("bank_id").alias("bank_count"),
-    ]
-    for status in BILL_STATUSES:
-        for m in BILL_MEASURES:
-            aggs += moment_aggregates(F.when(F.col("status") == status, F.col(m)), bill_prefix(status, m))
-    agg = events.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("bill_count"), F.col("bank_count")]
+    """Bill block over already cut-off, valid bills: counts, then 88 statistics.
+
+    The 88 statistics are one plain aggregation written as a single SQL statement (one
+    planner call instead of hundreds); the distinct-bank count is its own small aggregate
+    on the same keys, so the wide aggregation needs no distinct-aggregate rewrite.
+    """
+    spark = events.sparkSession
+    key_sql = ", ".join(keys)
+    stats = []
     for status in BILL_STATUSES:
         for m in BILL_MEASURES:
-            out += finish_moments(bill_prefix(status, m), BILL_STATS)
-    return agg.select(*out)
+            v = f"CASE WHEN status = {status} THEN {m} END"
+            p = bill_prefix(status, m)
+            stats += [
+                f"coalesce(sum({v}), 0D) AS {p}_sum",
+                f"coalesce(sum({v}) / count({v}), 0D) AS {p}_mean",
+                f"coalesce(var_pop({v}), 0D) AS {p}_var",
+                f"coalesce(sqrt(var_pop({v})), 0D) AS {p}_std",
+            ]
+    wide = spark.sql(f"SELECT {key_sql}, {', '.join(stats)} FROM {{events}} GROUP BY {key_sql}", events=events)
+    counts = events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("bill_count"), F.count_distinct("bank_id").alias("bank_count")
+    )
+    out = counts.join(wide, list(keys))
+    return out
 
 
 def bill_features(bills: DataFrame, cutoffs: DataFrame, **salting) -> DataFrame:

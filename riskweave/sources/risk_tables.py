@@ -101,8 +101,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """All rows of one input table under ``base`` with its fixed schema, valid or not."""
-    return conform(spark.read.parquet(f"{base}/{table}.parquet"), table)
+    """All rows of one input table under ``base`` with its fixed schema, valid or not.
+
+    The schema is given to the reader, so no file footer is opened to infer it.
+    """
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}.parquet")
 
 
 def read_valid(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -136,17 +139,28 @@ class RiskInputs:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._raw: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.base, table)
+        if table not in self._raw:
+            self._raw[table] = read_raw(self.spark, self.base, table)
+        return self._raw[table]
 
     def valid(self, table: str) -> DataFrame:
-        return read_valid(self.spark, self.base, table)
+        key = f"valid:{table}"
+        if key not in self._derived:
+            self._derived[key] = self.raw(table).where(is_valid(table))
+        return self._derived[key]
 
     @property
     def cutoffs(self) -> DataFrame:
-        return cutoffs(self.raw("loan_time"))
+        if "cutoffs" not in self._derived:
+            self._derived["cutoffs"] = cutoffs(self.raw("loan_time"))
+        return self._derived["cutoffs"]
 
     @property
     def labels(self) -> DataFrame:
-        return distinct_labels(self.raw("overdue_labels"))
+        if "labels" not in self._derived:
+            self._derived["labels"] = distinct_labels(self.raw("overdue_labels"))
+        return self._derived["labels"]
