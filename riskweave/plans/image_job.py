@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import one_hot, top_class
+from riskweave.plans.models import fit_persisted
 from riskweave.operators.images import (
     N_CLASSES,
     apply_mean,
@@ -107,7 +108,7 @@ def train_image_classifier(
     train = rows.where(F.col("split") == "train").select("values", F.col("sales_class").cast("double"))
     if train_extra is not None:
         train = train.unionByName(train_extra.select("values", F.col("sales_class").cast("double")))
-    model = image_classifier().fit(_features(train))
+    model = fit_persisted(image_classifier(), _features(train))
     model.write().overwrite().save(f"{model_path}/model")
     spark = dataset.sparkSession
     mean = spark.read.parquet(f"{model_path}/mean")

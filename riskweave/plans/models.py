@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +52,19 @@ def read_labelled_vectors(spark: SparkSession, path: str) -> DataFrame:
     return with_vector(read_sparse_text(spark, path).select(F.col("head").cast("double").alias("label"), "features"))
 
 
+def fit_persisted(pipeline: Pipeline, data: DataFrame) -> PipelineModel:
+    """Fits on ``data`` held in memory (spilling to disk) for the iterative passes only."""
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
+
+
 def train_boosted_trees(spark: SparkSession, lines_path: str, model_path: str) -> DataFrame:
     """Fits the boosted model on a labelled sparse file; returns (label, probability) per line."""
     data = read_labelled_vectors(spark, lines_path)
-    model = boosted_trees().fit(data)
+    model = fit_persisted(boosted_trees(), data)
     model.write().overwrite().save(model_path)
     return probability_of_one(model.transform(data)).select("label", "probability")
 
@@ -80,7 +90,7 @@ def train_baseline(
     )
     split = with_vector(first_share_split(ordered)).withColumn("label", F.col("label").cast("double"))
     pipeline = random_forest() if algorithm == "rf" else boosted_trees()
-    model = pipeline.fit(split.where(F.col("split") == "train"))
+    model = fit_persisted(pipeline, split.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path)
     return probability_of_one(model.transform(split)).select(
         "user_id", "loan_ts", F.col("label").cast("int").alias("label"), "split", "probability"
@@ -90,7 +100,7 @@ def train_baseline(
 def roundtrip_scores(spark: SparkSession, rows: DataFrame, lines_path: str, model_path: str) -> DataFrame:
     """Fits the boosted model, saves it, reloads it and scores ``rows`` with both."""
     data = read_labelled_vectors(spark, lines_path)
-    model = boosted_trees().fit(data)
+    model = fit_persisted(boosted_trees(), data)
     model.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
     first = model.transform(with_vector(rows))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import binary_log_loss, threshold
+from riskweave.plans.models import fit_persisted
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
 from riskweave.operators.sequences import (
     PAD_ID,
@@ -85,7 +86,7 @@ def train_sequence_classifier(browse: DataFrame, labels: DataFrame, model_path:
     inputs = model_inputs(sequence_heads(browse), vocab)
     rows = ordered_split(inputs.join(labels, "user_id", "inner"), tie=["label"])
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    model = sequence_classifier().fit(train)
+    model = fit_persisted(sequence_classifier(), train)
     model.write().overwrite().save(f"{model_path}/model")
     scored = score_column(model.transform(rows.withColumn("label", F.col("label").cast("double"))))
     return evaluate_by_split(scored)
@@ -121,7 +122,7 @@ def token_embeddings(browse: DataFrame, seed: int = 7, partitions: int | None =
     w2v = Word2Vec(
         vectorSize=100, windowSize=5, minCount=5, seed=seed, inputCol="tokens", outputCol="_v", numPartitions=n_parts
     )
-    model = w2v.fit(sentences.repartition(n_parts))
+    model = fit_persisted(w2v, sentences.repartition(n_parts))
     return model.getVectors().select(
         F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
     )
