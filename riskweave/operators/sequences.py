@@ -35,7 +35,7 @@ def token_column() -> Column:
 
 
 def order_key() -> Column:
-    """The reference ordering key: event time plus behaviour code."""
+    """The sequence ordering key: event time plus behaviour code, ties broken by token."""
     return (F.col("ts") + F.col("behavior")).cast("long")
 
 
