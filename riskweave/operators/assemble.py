@@ -129,8 +129,14 @@ def assemble_features(
 
 
 def dense_features(features: Column, width: int = FEATURE_WIDTH) -> Column:
-    """Sparse entries as a dense ``array<double>`` of ``width`` values, absent entries 0."""
-    lookup = F.map_from_entries(features)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0))
+    """Sparse entries as a dense ``array<double>`` of ``width`` values, absent entries 0.
+
+    One ``aggregate`` pass over the entries places each value; the entries expression is
+    evaluated once per row (a per-index lookup would repeat it for every index).
+    """
+    zeros = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(
+        features,
+        zeros,
+        lambda acc, e: F.transform(acc, lambda x, i: F.when(i == e["index"], e["value"]).otherwise(x)),
     )
