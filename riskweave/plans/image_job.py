@@ -56,12 +56,14 @@ def image_dataset(
     spark: SparkSession, listing_lines: DataFrame, image_files: DataFrame, output: str, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Writes ``output/train`` and ``output/test`` tables; returns both, with ``split``."""
+    # The split rows come from a checkpoint, so both writes read fixed rows.
     rows = split_images(labelled_images(listing_lines, image_files), seed)
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{output}/all")
-    stored = spark.read.parquet(f"{output}/all")
     for part in ("train", "test"):
-        stored.where(F.col("split") == part).drop("split").write.mode("overwrite").parquet(f"{output}/{part}")
-    return stored.select("path", "file_name", "sales_class", "split", "pixels")
+        rows.where(F.col("split") == part).drop("split").write.mode("overwrite").parquet(f"{output}/{part}")
+    parts = [
+        spark.read.parquet(f"{output}/{part}").withColumn("split", F.lit(part)) for part in ("train", "test")
+    ]
+    return parts[0].unionByName(parts[1]).select("path", "file_name", "sales_class", "split", "pixels")
 
 
 def normalized_images(dataset: DataFrame, mean_path: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -131,8 +131,10 @@ def scan_risk_tables(spark: SparkSession, base: str, output: str) -> DataFrame:
     counts = []
     for table in RISK_TABLES:
         raw = RiskInputs(spark, base).raw(table)
-        tagged = raw.withColumn("reason", reject_reason(table)).withColumn(
-            "quality", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+        tagged = (
+            raw.withColumn("table_name", F.lit(table))
+            .withColumn("reason", reject_reason(table))
+            .withColumn("quality", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
         )
         path = f"{output}/{table}"
         tagged.write.mode("overwrite").partitionBy("quality").parquet(path)
