@@ -79,6 +79,21 @@ def _stage(spark: SparkSession, df_fn, path: str, resume: bool, writer) -> None:
     writer(df_fn(), path)
 
 
+def _claim_output(spark: SparkSession, output: str, arguments: str) -> None:
+    """Records the run's arguments at ``output/_arguments``; a resumed run must match them.
+
+    Committed stages are only reused by a run with the same arguments, so a restart never
+    mixes output of different inputs or modes.
+    """
+    path = f"{output}/_arguments"
+    if _committed(spark, path):
+        recorded = [r.value for r in spark.read.text(path).collect()]
+        if recorded != [arguments]:
+            raise ValueError(f"{output} holds output of another run: {recorded}")
+        return
+    spark.createDataFrame([(arguments,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def run_feature_job(
     spark: SparkSession,
     base: str,
@@ -96,6 +111,8 @@ def run_feature_job(
     if mode not in ("score", "train"):
         raise ValueError("mode is 'score' or 'train'")
     rows_path, lines_path = f"{output}/rows", f"{output}/lines"
+    if resume:
+        _claim_output(spark, output, f"base={base}|mode={mode}|with_browse={with_browse}")
 
     def build() -> DataFrame:
         rows = feature_rows(spark, base, with_browse=with_browse)

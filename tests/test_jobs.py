@@ -40,6 +40,8 @@ def test_restart_after_stopped_attempt_equals_one_run(spark, base):
     again = jobs.risk_features_restart(spark, base, out).collect()
     assert _files(out) == before
     assert_same_rows(again, expected)
+    with pytest.raises(ValueError):
+        risk_job.run_feature_job(spark, base, out, mode="train", resume=True)
 
 
 def test_training_lines_parse_back(spark, base):
