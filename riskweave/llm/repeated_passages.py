@@ -29,6 +29,7 @@ from riskweave.session import checkpoint_root
 
 WINDOW = 20
 PREFIX = 5
+_NO_ID = -(2**63)
 
 
 def _least_prefixes(words: np.ndarray) -> np.ndarray:
@@ -126,22 +127,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     unique ``doc_id`` and ``text``; a row repeated whole comes back as often, with the same result.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # An id that can't be null lets both joins below read one shuffle of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     entered = _first_level(docs).checkpoint()
-    originals = entered.groupBy("same_text").agg(F.min("doc_id").alias("doc_id"), F.any_value("prefixes").alias("prefixes"))
-    leaves = originals.select("doc_id", F.explode("prefixes").alias("prefix"))
-    inner = leaves.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
-    shared = leaves.join(inner, "prefix").groupBy("doc_id").agg(F.collect_list("prefix").alias("prefixes"))
-    # Both joins on doc_id read one shuffle of the texts.
-    texts = docs.repartition("doc_id")
-    windows = _windows_below(texts.join(shared, "doc_id").select("doc_id", "text", "prefixes"))
+    texts = entered.groupBy("same_text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    leaves = entered.select("same_text", F.explode("prefixes").alias("prefix"))
+    inner = leaves.groupBy("prefix").agg(F.min("same_text").alias("a"), F.max("same_text").alias("b")).where("a < b")
+    shared = leaves.join(inner.select("prefix"), "prefix").groupBy("same_text").agg(F.collect_set("prefix").alias("prefixes"))
+    shared = shared.join(texts, "same_text").select(F.col("first_id").alias("doc_id"), "prefixes")
+    by_id = docs.repartition("doc_id")
+    windows = _windows_below(by_id.join(shared, "doc_id").select("doc_id", "text", "prefixes"))
     earliest = windows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     earliest = earliest.where("first_id < last_id").select("node", "first_id")
-    seen = windows.join(earliest, "node").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list("node").alias("seen"))
-    first = entered.groupBy("same_text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copies = entered.select("doc_id", "same_text").join(first.where("first_id < last_id"), "same_text")
+    seen = windows.join(earliest, "node").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("node").alias("seen"))
+    copies = entered.select("doc_id", "same_text").join(texts.where("first_id < last_id"), "same_text")
     copies = copies.where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
-    return _cut(texts.join(seen, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "seen", "is_copy"))
+    known = seen.join(copies, "doc_id", "full")
+    cut = _cut(by_id.join(known, "doc_id", "left").select("doc_id", "text", "seen", "is_copy"))
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def passage_digests(spark: SparkSession, base: str) -> DataFrame:
