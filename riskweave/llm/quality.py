@@ -139,7 +139,11 @@ def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _rejoin(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(groups, keys)
+    """Joins each row to its group's values; the groups of one table as a whole are a row per start."""
+    whole = not {"lang", "source"} & set(keys)
+    if not keys:
+        return rows.crossJoin(F.broadcast(groups))
+    return rows.join(F.broadcast(groups) if whole else groups, keys)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     sound = counted.where("not base_failed")
     sizes = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n_group")).where(F.col("n_group") >= LEAST_GROUP)
     grouped = robust_estimates(sound.join(sizes.select("lang", "source"), ["lang", "source"], "left_semi"), ["lang", "source"])
-    overall = robust_estimates(sound.withColumn("everyone", F.lit(1)), ["everyone"]).drop("everyone")
+    overall = robust_estimates(sound, [])
     values = [c for c in grouped.columns if c not in ("lang", "source")]
     both = counted.join(grouped, ["lang", "source"], "left").join(
         F.broadcast(overall.select(*(F.col(c).alias(f"all_{c}") for c in values))), F.lit(True), "left"

@@ -26,6 +26,7 @@ from riskweave.llm.words import Words, slices, split_words
 PER_CLASS = 10_000
 MOST_GRAMS = 1_000_000
 TOXIC_FROM = 0.7
+RIDGE = 0.01
 _CONTEXT = 5
 _DISCOUNT = 0.75
 _EDGE = 0x20
@@ -78,14 +79,28 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
     return seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
+def _shared(grams: np.ndarray) -> np.ndarray:
+    """Probability of each gram's last byte after all but its first, from both classes' grams together.
+
+    Starts from equal chances and takes in one more byte of context at a time. What counts is in how
+    many longer sequences a sequence was met, not how often; the discount goes to the shorter context.
+    """
+    likely = np.full(len(grams), 1 / 256)
+    for size in range(1, _CONTEXT + 1):
+        ending, longer = (grams & np.uint64((1 << 8 * n) - 1) for n in (size, size + 1))
+        endings, of = np.unique(ending, return_inverse=True)
+        met = np.bincount(of[np.unique(longer, return_index=True)[1]], minlength=len(endings))
+        _, context = np.unique(endings >> np.uint64(8), return_inverse=True)
+        total, kinds = np.bincount(context, met), np.bincount(context)
+        own = np.maximum(met - _DISCOUNT, 0) / total[context]
+        likely = own[of] + (_DISCOUNT * kinds / total)[context][of] * likely
+    return likely
+
+
 def _smoothed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Evidence of each gram, the contexts, and their backoff evidence; ``counts`` has a row per class."""
     contexts, of = np.unique(grams >> np.uint64(8), return_inverse=True)
-    shorter = grams & np.uint64((1 << 8 * _CONTEXT) - 1)
-    _, tail, met = np.unique(shorter, return_inverse=True, return_counts=True)
-    _, middle = np.unique(shorter >> np.uint64(8), return_inverse=True)
-    followers = np.bincount(middle[np.unique(tail, return_index=True)[1]], met, middle.max() + 1)
-    shared = met[tail] / followers[middle]  # continuation counts over both classes
+    shared = _shared(grams)
     likely, left = [], []
     for n in counts.astype(float):
         total = np.bincount(of, n, len(contexts))
@@ -131,13 +146,13 @@ def _probability(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, slightly regularised."""
+    """Logistic regression by Newton's method; the ridge is small beside features of a few tenths."""
     x = np.column_stack([values, np.ones(len(values))])
     weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = _probability(weights, values)
-        slope = x.T @ (labels - p) - 0.1 * weights
-        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        slope = x.T @ (labels - p) - RIDGE * weights
+        weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + RIDGE * np.eye(len(weights)), slope)
     return weights
 
 
