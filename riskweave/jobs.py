@@ -57,6 +57,14 @@ def bill_counts(spark: SparkSession, base: str) -> DataFrame:
     return fe.bill_counts(inp.valid("bill_detail"), inp.cutoffs)
 
 
+def bill_features(spark: SparkSession, base: str) -> DataFrame:
+    """Bill block per user and loan: counts and measure statistics as (index, value) pairs."""
+    inp = _inputs(spark, base)
+    block = asm.bill_entries(fe.bill_features(inp.valid("bill_detail"), inp.cutoffs))
+    local = F.transform("bill_e", lambda e: F.struct((e["index"] - asm.BILL_OFFSET).cast("int").alias("index"), e["value"].alias("value")))
+    return block.select("user_id", "loan_ts", local.alias("entries"))
+
+
 def browse_histogram(spark: SparkSession, base: str) -> DataFrame:
     inp = _inputs(spark, base)
     return fe.browse_histogram(inp.valid("browse_history"), inp.cutoffs)
@@ -235,6 +243,11 @@ def sequence_model_inputs(spark: SparkSession, base: str) -> DataFrame:
     return sq.model_inputs(sq.sequence_heads(browse), sq.model_vocabulary(browse))
 
 
+def sequence_heads(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's sequence in pieces of 1,000 tokens, with its full length."""
+    return sq.sequence_pieces(_browse(spark, base))
+
+
 def attach_labels(spark: SparkSession, base: str) -> DataFrame:
     inp = _inputs(spark, base)
     rows = sq.attach_labels(sq.behavior_sequences(inp.valid("browse_history")), inp.labels)

@@ -129,14 +129,19 @@ def assemble_features(
 
 
 def dense_features(features: Column, width: int = FEATURE_WIDTH) -> Column:
-    """Sparse entries as a dense ``array<double>`` of ``width`` values, absent entries 0.
+    """Sparse entries, ascending by index, as a dense ``array<double>`` of ``width`` values.
 
-    One ``aggregate`` pass over the entries places each value; the entries expression is
-    evaluated once per row (a per-index lookup would repeat it for every index).
+    Each entry brings the zeros of the gap before it. The entries are bound once as the only
+    element of an outer list, since the expression would be evaluated anew for every entry.
     """
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return F.aggregate(
-        features,
-        zeros,
-        lambda acc, e: F.transform(acc, lambda x, i: F.when(i == e["index"], e["value"]).otherwise(x)),
-    )
+    def spread(entries: Column) -> Column:
+        inside = F.filter(entries, lambda e: e["index"] < width)
+        return F.transform(F.array(inside), lambda kept: F.concat(
+            F.flatten(F.transform(kept, lambda e, i: F.concat(
+                F.array_repeat(F.lit(0.0), e["index"] - F.when(i > 0, kept[i - 1]["index"] + 1).otherwise(0)),
+                F.array(e["value"]),
+            ))),
+            F.array_repeat(F.lit(0.0), width - F.coalesce(F.try_element_at(kept, F.lit(-1))["index"] + 1, F.lit(0))),
+        ))[0]
+
+    return F.transform(F.array(features), spread)[0]

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 # A key above this many rows gets its events spread over several tasks.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# At most this many keys are salted; the broadcast list of hot keys stays this small.
-DEFAULT_MAX_HOT_KEYS = 10_000
-# At most this many salt buckets for one key.
-DEFAULT_MAX_SALTS = 2_048
 # A per-key table of at most this many rows (a few tens of bytes each) is broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
@@ -33,21 +29,15 @@ def hot_keys(
     events: DataFrame,
     key: str = "user_id",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_salts: int = DEFAULT_MAX_SALTS,
 ) -> DataFrame:
-    """(key, n_salts) for the keys with more than ``rows_per_task`` events.
+    """(key, n_salts) for every key with more than ``rows_per_task`` events.
 
-    The per-key count is a map-side combined aggregate over the key column alone. Only the
-    ``max_hot_keys`` largest keys are kept, which bounds the broadcast list; any other key
-    simply takes the ordinary path, so results never depend on the bound.
+    The per-key count is a map-side combined aggregate over the key column alone. There is at
+    most one hot key for every ``rows_per_task`` events, so the list is short enough to broadcast.
     """
     counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot_keys)
-    return hot.select(
-        key,
-        F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int").alias("_n_salts"),
-    )
+    hot = counts.where(F.col("_n") > rows_per_task)
+    return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_n_salts"))
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
@@ -69,7 +59,6 @@ def salted_join(
     key: str = "user_id",
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join ``events`` with a per-key table ``small`` on ``key``, safe for hot keys.
@@ -83,7 +72,7 @@ def salted_join(
         raise ValueError("salted_join supports inner and left joins")
     if fits_broadcast(small, max_broadcast_rows):
         return events.join(F.broadcast(small), key, how)
-    hot = F.broadcast(hot_keys(events, key, rows_per_task, max_hot_keys))
+    hot = F.broadcast(hot_keys(events, key, rows_per_task))
     event_cols = events.columns
     salted_events = events.join(hot, key, "left").withColumn(
         "_salt",

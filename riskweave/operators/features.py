@@ -97,13 +97,12 @@ def bill_prefix(status: int, measure: str) -> str:
 def bill_block(events: DataFrame, keys=("user_id", "loan_ts")) -> DataFrame:
     """Bill block over already cut-off, valid bills: counts, then 88 statistics.
 
-    The 88 statistics are one plain aggregation written as a single SQL statement (one
-    planner call instead of hundreds); the distinct-bank count is its own small aggregate
-    on the same keys, so the wide aggregation needs no distinct-aggregate rewrite.
+    All of it is one aggregation, written as a single SQL statement (one planner call instead of
+    hundreds). Issuing banks are few, so they are counted as a small set beside the statistics.
     """
     spark = events.sparkSession
     key_sql = ", ".join(keys)
-    stats = []
+    stats = ["count(1) AS bill_count", "cast(size(collect_set(bank_id)) as bigint) AS bank_count"]
     for status in BILL_STATUSES:
         for m in BILL_MEASURES:
             v = f"CASE WHEN status = {status} THEN {m} END"
@@ -114,12 +113,7 @@ def bill_block(events: DataFrame, keys=("user_id", "loan_ts")) -> DataFrame:
                 f"coalesce(var_pop({v}), 0D) AS {p}_var",
                 f"coalesce(sqrt(var_pop({v})), 0D) AS {p}_std",
             ]
-    wide = spark.sql(f"SELECT {key_sql}, {', '.join(stats)} FROM {{events}} GROUP BY {key_sql}", events=events)
-    counts = events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("bill_count"), F.count_distinct("bank_id").alias("bank_count")
-    )
-    out = counts.join(wide, list(keys))
-    return out
+    return spark.sql(f"SELECT {key_sql}, {', '.join(stats)} FROM {{events}} GROUP BY {key_sql}", events=events)
 
 
 def bill_features(bills: DataFrame, cutoffs: DataFrame, **salting) -> DataFrame:

@@ -11,11 +11,11 @@ exactly the sub-behaviour codes of the valid rows, so no sequence is built to co
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import pad_ids, share_equal, truncate_tokens
-from riskweave.operators.cutoff import hot_keys, salted_join
+from riskweave.operators.cutoff import hot_keys
 from riskweave.operators.ranking import global_positions
 
 UNKNOWN = "UNKNOWN"
@@ -26,8 +26,6 @@ MIN_LENGTH = 5
 MAX_TOKENS = 1000
 MAX_UNKNOWN_SHARE = 0.4
 PADDED_LENGTH = 500
-# A vocabulary up to this many tokens is shipped to executors as one broadcast map.
-MAX_BROADCAST_VOCABULARY = 2_000_000
 
 
 def token_column() -> Column:
@@ -68,9 +66,25 @@ def recent_first_sequences(browse: DataFrame) -> DataFrame:
     return ordered_sequences(browse, F.col("ts").cast("long"), descending=True)
 
 
-def sequence_heads(
-    browse: DataFrame, n: int = MAX_TOKENS, rows_per_task: int = 2_000_000, max_hot_keys: int = 10_000
-) -> DataFrame:
+def sequence_pieces(browse: DataFrame, n: int = MAX_TOKENS) -> DataFrame:
+    """(user_id, piece, tokens, length): each whole sequence cut into pieces of ``n`` tokens.
+
+    Places come from a running count over the runs, so a long sequence is never one list.
+    """
+    runs = _runs(browse, order_key())
+    lengths = runs.groupBy("user_id").agg(F.sum("n").alias("length"))
+    before = Window.partitionBy("user_id").orderBy("ord", "token").rowsBetween(Window.unboundedPreceding, -1)
+    placed = runs.withColumn("at", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    parts = placed.withColumn("piece", F.explode(F.expr(f"sequence(at div {n}, (at + n - 1) div {n})")))
+    first, end = F.greatest("at", F.col("piece") * n), F.least(F.col("at") + F.col("n"), (F.col("piece") + 1) * n)
+    parts = parts.select("user_id", "piece", first.alias("ord"), "token", (end - first).alias("n"))
+    pieces = parts.groupBy("user_id", "piece").agg(F.sort_array(F.collect_list(F.struct("ord", "token", "n"))).alias("runs"))
+    return pieces.join(lengths, "user_id").select(
+        "user_id", (F.col("piece") + 1).cast("int").alias("piece"), _expand(F.col("runs")).alias("tokens"), "length"
+    )
+
+
+def sequence_heads(browse: DataFrame, n: int = MAX_TOKENS, rows_per_task: int = 2_000_000) -> DataFrame:
     """(user_id, tokens, length): the first ``n`` tokens of each sequence and its full length.
 
     Never builds a whole sequence. Runs of a hot user are spread over salt buckets sized to
@@ -78,9 +92,7 @@ def sequence_heads(
     merged from at most ``n`` runs per bucket.
     """
     runs = _runs(browse, order_key())
-    salts = F.broadcast(
-        hot_keys(runs, "user_id", rows_per_task=rows_per_task, max_hot_keys=max_hot_keys)
-    )
+    salts = F.broadcast(hot_keys(runs, "user_id", rows_per_task))
     salted = runs.join(salts, "user_id", "left").withColumn(
         "_salt",
         F.when(F.col("_n_salts").isNull(), F.lit(0)).otherwise(
@@ -145,41 +157,23 @@ def model_vocabulary(browse: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     return indexed_vocabulary(add_unknown_token(frequency_vocabulary(browse, min_count)))
 
 
-def encode_tokens(
-    sequences: DataFrame,
-    vocab: DataFrame,
-    tokens: str = "tokens",
-    sentinel: str = UNKNOWN,
-    max_broadcast: int = MAX_BROADCAST_VOCABULARY,
-) -> DataFrame:
-    """Replaces ``tokens`` by ``ids``: each token's id, a miss taking the sentinel's id.
+def encode_tokens(sequences: DataFrame, vocab: DataFrame, tokens: str = "tokens", sentinel: str = UNKNOWN) -> DataFrame:
+    """Replaces ``tokens`` by ``ids``: each token's id, a miss or null taking the sentinel's id.
 
-    A vocabulary of at most ``max_broadcast`` tokens is folded into one map row that is
-    broadcast to every task; a larger one is joined to exploded tokens and regrouped in
-    order.
+    Each distinct list is taken apart once and joined to the vocabulary, whatever its size. Every
+    row comes back, repeated ones as often as before; a null list stays null, an empty one empty.
     """
-    unk_id = vocab.where(F.col("token") == sentinel).select(F.col("token_id").alias("_unk"))
-    size = vocab.count()
-    if size <= max_broadcast:
-        lookup = vocab.agg(F.map_from_entries(F.collect_list(F.struct("token", "token_id"))).alias("_vocab"))
-        lookup = lookup.crossJoin(unk_id)
-        joined = sequences.crossJoin(F.broadcast(lookup))
-        ids = F.transform(
-            tokens, lambda t: F.coalesce(F.try_element_at(F.col("_vocab"), t), F.col("_unk")).cast("int")
-        )
-        return joined.withColumn("ids", ids).drop(tokens, "_vocab", "_unk")
+    marked = F.transform(tokens, lambda t: F.coalesce(t, F.lit("\0")))
+    keyed = sequences.withColumn("_list", F.struct(F.xxhash64(marked), F.hash(marked), F.size(tokens)))
+    lists = keyed.where(F.size(tokens) > 0).groupBy("_list").agg(F.any_value(tokens).alias("_tokens"))
+    unknown = vocab.where(F.col("token") == sentinel).agg(F.max("token_id").alias("_unk"))
+    places = lists.select("_list", F.posexplode("_tokens").alias("_pos", "token"))
+    found = places.join(vocab.select("token", "token_id"), "token", "left").crossJoin(F.broadcast(unknown))
+    place = F.struct("_pos", F.coalesce("token_id", "_unk").cast("int").alias("id"))
+    encoded = found.groupBy("_list").agg(F.sort_array(F.collect_list(place)).alias("_places"))
+    ids = F.coalesce(F.col("_places.id"), F.when(F.col(tokens).isNotNull(), F.array().cast("array<int>")))
     keys = [c for c in sequences.columns if c != tokens]
-    exploded = sequences.select(*keys, F.posexplode(tokens).alias("_pos", "_token"))
-    # Popular tokens are hot join keys; the salted join spreads their occurrences.
-    matched = salted_join(
-        exploded, vocab.select(F.col("token").alias("_token"), "token_id"), "_token", "left"
-    ).crossJoin(F.broadcast(unk_id))
-    regrouped = matched.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("token_id", "_unk").cast("int").alias("id")))).alias(
-            "_ids"
-        )
-    )
-    return regrouped.select(*keys, F.transform("_ids", lambda e: e["id"]).alias("ids"))
+    return keyed.join(encoded, "_list", "left").select(*keys, ids.alias("ids"))
 
 
 def unknown_id(vocab: DataFrame, sentinel: str = UNKNOWN) -> DataFrame:

@@ -67,8 +67,12 @@ def image_dataset(
 
 
 def normalized_images(dataset: DataFrame, mean_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``values``, mean image) with the mean taken over the train rows only."""
-    mean = mean_image(dataset.where(F.col("split") == "train"))
+    """(rows with ``values``, mean image) with the mean taken over the train rows only.
+
+    Without any train row, as in a very small crawl, all rows give the mean.
+    """
+    train = dataset.where(F.col("split") == "train")
+    mean = mean_image(dataset if train.isEmpty() else train)
     if mean_path:
         mean.write.mode("overwrite").parquet(mean_path)
         mean = dataset.sparkSession.read.parquet(mean_path)
@@ -122,8 +126,10 @@ def train_image_classifier(
 
 def predict_classes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(_features(rows))
-    probs = vector_to_array("probability").alias("probabilities")
-    out = scored.select(*[c for c in rows.columns if c != "features"], probs)
+    # Classes above the largest one in training have no value of their own: probability 0.
+    known = vector_to_array("probability")
+    probs = F.concat(known, F.array_repeat(F.lit(0.0), F.lit(N_CLASSES) - F.size(known)))
+    out = scored.select(*[c for c in rows.columns if c != "features"], probs.alias("probabilities"))
     pred, conf = top_class("probabilities")
     return out.withColumn("prediction", pred).withColumn("confidence", conf)
 

@@ -155,7 +155,7 @@ def scan_risk_tables(spark: SparkSession, base: str, output: str) -> DataFrame:
         )
         path = f"{output}/{table}"
         tagged.write.mode("overwrite").partitionBy("quality").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(tagged.schema).parquet(path)
         counts.append(
             written.agg(
                 F.count(F.lit(1)).alias("total_rows"),

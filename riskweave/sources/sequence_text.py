@@ -43,8 +43,9 @@ def write_vocabulary(vocab: DataFrame, path: str, order: str | None = "token_id"
     The vocabulary is a small aggregate; a single ordered part is what keeps line numbers
     equal to ids.
     """
-    out = vocab.orderBy(order) if order else vocab
-    out.select("token").coalesce(1).write.mode("overwrite").text(path)
+    out = vocab.repartition(1)
+    out = out.sortWithinPartitions(order) if order else out
+    out.select("token").write.mode("overwrite").text(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import pad_ids, threshold, top_class
+from riskweave.operators.cutoff import hot_keys
 from riskweave.operators import assemble as asm
 from riskweave.operators import features as fe
 from riskweave.operators import images as im
@@ -168,13 +169,37 @@ def test_indexed_vocabulary_ids(spark):
     assert ids == {"<pad>": 0, "c": 1, "a": 2, "b": 3, "UNKNOWN": 4}
 
 
-@pytest.mark.parametrize("max_broadcast", [10, 0])
-def test_encode_and_unknown_share(spark, max_broadcast):
+def test_encode_keeps_every_row(spark):
+    vocab = spark.createDataFrame([("a", 5, 1), ("UNKNOWN", 1, 2)], "token string, count long, token_id int")
+    rows = [("u", ["a"]), ("u", ["a"]), ("v", []), ("w", None), ("x", [None, "a"]), ("x", ["a", None])]
+    out = sq.encode_tokens(spark.createDataFrame(rows, "user_id string, tokens array<string>"), vocab).collect()
+    assert sorted((r.user_id, str(r.ids)) for r in out) == [
+        ("u", "[1]"), ("u", "[1]"), ("v", "[]"), ("w", "None"), ("x", "[1, 2]"), ("x", "[2, 1]"),
+    ]
+
+
+def test_pieces_join_to_the_whole_sequence(spark):
+    rows = [("u", t // 3, t % 7, t % 12) for t in range(57)] + [("v", 1, 2, 3)]
+    browse = spark.createDataFrame(rows, "user_id string, ts long, behavior int, sub_behavior int").repartition(3)
+    whole = {r.user_id: r.tokens for r in sq.behavior_sequences(browse).collect()}
+    pieces = sorted(sq.sequence_pieces(browse, 10).collect(), key=lambda r: (r.user_id, r.piece))
+    for user, tokens in whole.items():
+        own = [r for r in pieces if r.user_id == user]
+        assert [r.piece for r in own] == list(range(1, len(own) + 1)) and {r.length for r in own} == {len(tokens)}
+        assert sum((r.tokens for r in own), []) == tokens and all(len(r.tokens) == 10 for r in own[:-1])
+
+
+def test_every_hot_key_is_split(spark):
+    events = spark.range(3000).selectExpr("cast(id % 300 as string) as user_id", "id as ts")
+    assert hot_keys(events, "user_id", rows_per_task=4).where("_n_salts = 3").count() == 300
+
+
+def test_encode_and_unknown_share(spark):
     vocab = spark.createDataFrame([("<pad>", 0, 0), ("a", 5, 1), ("UNKNOWN", 1, 2)], "token string, count long, token_id int")
     seqs = spark.createDataFrame(
         [("keep", ["a", "x", "a", "y", "a"]), ("drop", ["x", "a", "y", "z", "a"])], "user_id string, tokens array<string>"
     )
-    enc = sq.encode_tokens(seqs, vocab, max_broadcast=max_broadcast)
+    enc = sq.encode_tokens(seqs, vocab)
     assert {r.user_id: r.ids for r in enc.collect()} == {"keep": [1, 2, 1, 2, 1], "drop": [2, 1, 2, 2, 1]}
     kept = sq.filter_unknown_share(enc, vocab).collect()
     assert [r.user_id for r in kept] == ["keep"]
@@ -227,3 +252,22 @@ def test_log_bins(spark):
     assert out == {0: 0, 1: 0, 10: 3, 100: 6, 1000: 9}
     same = spark.createDataFrame([("a", 5), ("b", 5)], "image_name string, view_sales long")
     assert {r.sales_class for r in im.log_bin_labels(same).collect()} == {0}
+
+
+# Invented lines, each broken in its own way.
+BAD_LISTINGS = [
+    '{"image_paths": ["full/a.jpg"], "view_sales": "12"},,',
+    '{"image_paths": ["full/a.jpg"], "view_sales": "12"} xyz',
+    '{"image_paths": ["full/a.jpg"], "view_sales": "12"}{"image_paths": ["full/b.jpg"], "view_sales": "1"}',
+    '{"image_paths": ["full/a.jpg"], "view_sales": "12"},{"image_paths": ["full/b.jpg"], "view_sales": "1"}',
+    "{'image_paths': ['full/a.jpg'], 'view_sales': '12'}",
+    '{"image_paths": [{"p": "full/a.jpg"}], "view_sales": "12"}',
+    '{"image_paths": ["full/a.jpg"], "view_sales": "1.2"}',
+    '["full/a.jpg", "12345"]',
+]
+
+
+def test_malformed_listings_are_skipped(spark):
+    good = [' {"image_paths": ["full/a.jpg"], "view_sales": "12"},\r', '{"image_paths": ["full/b.jpg"], "view_sales": 7}']
+    lines = spark.createDataFrame([(x,) for x in [*BAD_LISTINGS, *good]], "line string")
+    assert sorted(tuple(r) for r in scan_listing_json(lines).collect()) == [("a.jpg", 12), ("b.jpg", 7)]
