@@ -17,10 +17,10 @@ from riskweave.operators import images as im
 from riskweave.operators import sequences as sq
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
-from riskweave.plans import image_job, models, risk_job, sequence_job
+from riskweave.plans import drift, image_job, model_selection, models, risk_job, sequence_job
 from riskweave.session import scratch_path
 from riskweave.sources import images as img_src
-from riskweave.sources import listings, scores, sequence_text, sparse_text
+from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
 from riskweave.sources.risk_tables import RiskInputs
 
 LABEL_SPLIT_SEED = 7
@@ -138,6 +138,31 @@ def scan_risk_tables(spark: SparkSession, base: str) -> DataFrame:
     return risk_job.scan_risk_tables(spark, base, scratch_path(spark, "risk-tables"))
 
 
+def scan_delimited(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the text export per file: all, valid and quarantined."""
+    written = delimited.load_export(_table(spark, base, "risk_lines"), scratch_path(spark, "risk-export"))
+    return delimited.count_lines(written)
+
+
+def risk_features_from_files(spark: SparkSession, base: str) -> DataFrame:
+    """Feature rows of the text export, with labels for the train files."""
+    rows, n_train = risk_job.run_export_job(spark, _table(spark, base, "risk_lines"), scratch_path(spark, "export-features"))
+    print(f"training rows: {n_train}")
+    return rows
+
+
+def risk_features_hot_account(spark: SparkSession, base: str) -> DataFrame:
+    """Feature rows from the logs of the desk that books one pooled account."""
+    pooled = {name: _table(spark, base, f"pooled_{name}") for name in ("bank_detail", "bill_detail")}
+    return risk_job.feature_rows(spark, base, tables=pooled)
+
+
+def scoring_population_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Every feature's distance between labelled users and those to be scored."""
+    rows = risk_job.run_feature_job(spark, base, scratch_path(spark, "drift-features")).rows
+    return drift.population_drift(rows, _inputs(spark, base).labels)
+
+
 def log_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return risk_job.log_quality_report(spark, base)
 
@@ -167,6 +192,18 @@ def baseline_training(spark: SparkSession, base: str) -> DataFrame:
     return models.train_baseline(rows, scratch_path(spark, "baseline-model"), "rf", LABEL_SPLIT_SEED)
 
 
+def grid_search(spark: SparkSession, base: str) -> DataFrame:
+    """Settings of both tree algorithms with their areas under the ROC curve; the best is saved."""
+    rows = _training_lines(spark, base, "grid-train").rows
+    return model_selection.grid_search(rows, scratch_path(spark, "grid-model"), LABEL_SPLIT_SEED)
+
+
+def risk_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The overdue model trained on earlier loans, judged on later ones in ten risk bands."""
+    rows = _training_lines(spark, base, "backtest-train").rows
+    return model_selection.backtest(rows, scratch_path(spark, "backtest-model"))
+
+
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     train = _training_lines(spark, base, "roundtrip-train")
     return models.roundtrip_scores(spark, train.rows, train.lines_path, scratch_path(spark, "roundtrip-model"))

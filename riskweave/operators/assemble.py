@@ -76,6 +76,13 @@ def bank_columns() -> list[str]:
     return [f"{seg}_{stat}" for seg in BANK_SEGMENTS for stat in BANK_STATS]
 
 
+def feature_indices() -> list[int]:
+    """The indices that feature rows can hold, ascending."""
+    profile = range(PROFILE_OFFSET, PROFILE_OFFSET + len(PROFILE_ATTRS))
+    bank = range(BANK_OFFSET, BANK_OFFSET + len(bank_columns()))
+    return sorted([*profile, *(i for i, _ in bill_columns()), *bank])
+
+
 def profile_entries(profile: DataFrame) -> DataFrame:
     return offset_feature_block(profile, ["user_id"], profile_columns(), PROFILE_OFFSET).withColumnRenamed(
         "entries", "profile_e"

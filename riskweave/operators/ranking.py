@@ -61,3 +61,21 @@ def first_share_split(
         )
         .drop("_n")
     )
+
+
+def running_totals(df: DataFrame, group: str, order: str, values: list[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its running total within ``group``, by ``order``.
+
+    A group may hold any number of rows: it is cut into ranges, each summed on its own and started
+    at the totals of the ranges before it. ``order`` must be unique within a group.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranged.groupBy(group, "_part").agg(*[F.sum(v).alias(f"_before_{v}") for v in values])
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, "_part", *[F.coalesce(F.sum(f"_before_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    kept = [c for c in df.columns if c not in values]
+    return ranged.join(starts, [group, "_part"]).select(
+        *kept, *[(F.sum(v).over(within) + F.col(f"_before_{v}")).alias(v) for v in values]
+    )

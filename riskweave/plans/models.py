@@ -31,9 +31,9 @@ def with_vector(df: DataFrame, features: str = "features", width: int = FEATURE_
     return df.withColumn("vector", array_to_vector(dense_features(F.col(features), width)))
 
 
-def boosted_trees() -> Pipeline:
+def boosted_trees(rounds: int = BOOST_ROUNDS, depth: int = BOOST_DEPTH) -> Pipeline:
     gbt = GBTClassifier(
-        featuresCol="vector", labelCol="label", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH, stepSize=BOOST_RATE, seed=7
+        featuresCol="vector", labelCol="label", maxIter=rounds, maxDepth=depth, stepSize=BOOST_RATE, seed=7
     )
     return Pipeline(stages=[gbt])
 
@@ -78,6 +78,14 @@ def score_feature_rows(spark: SparkSession, rows: DataFrame, model_path: str, ou
     return scored
 
 
+def baseline_split(rows: DataFrame, seed: int = 7) -> DataFrame:
+    """Labelled rows with ``position`` by seeded MD5 order, ``split``, ``vector`` and a double label."""
+    ordered = global_positions(
+        rows, [md5_order_key(seed, "user_id"), F.col("loan_ts").asc_nulls_first(), F.col("label")]
+    )
+    return with_vector(first_share_split(ordered)).withColumn("label", F.col("label").cast("double"))
+
+
 def train_baseline(
     rows: DataFrame, model_path: str, algorithm: str = "rf", seed: int = 7
 ) -> DataFrame:
@@ -85,10 +93,7 @@ def train_baseline(
 
     Returns every row with its split and the probability of label 1.
     """
-    ordered = global_positions(
-        rows, [md5_order_key(seed, "user_id"), F.col("loan_ts").asc_nulls_first(), F.col("label")]
-    )
-    split = with_vector(first_share_split(ordered)).withColumn("label", F.col("label").cast("double"))
+    split = baseline_split(rows, seed)
     pipeline = random_forest() if algorithm == "rf" else boosted_trees()
     model = fit_persisted(pipeline, split.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path)

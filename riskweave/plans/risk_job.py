@@ -17,7 +17,8 @@ from riskweave.operators.assemble import assemble_features
 from riskweave.operators.cutoff import salted_join
 from riskweave.operators.features import bank_features, bill_features, browse_histogram, profile_features
 from riskweave.session import path_exists
-from riskweave.sources.risk_tables import RISK_TABLES, RiskInputs, conform, reject_reason
+from riskweave.sources.delimited import load_export
+from riskweave.sources.risk_tables import RISK_TABLES, RiskInputs, conform, distinct_labels, is_valid, reject_reason
 from riskweave.sources.sparse_text import write_sparse_text
 
 
@@ -42,7 +43,6 @@ def feature_rows(
     users; any table not given is read from ``base``.
     """
     inputs = RiskInputs(spark, base)
-    from riskweave.sources.risk_tables import is_valid
 
     def table(name: str, valid: bool = True) -> DataFrame:
         if tables and name in tables:
@@ -101,9 +101,12 @@ def run_feature_job(
     mode: str = "score",
     resume: bool = False,
     with_browse: bool = False,
+    tables: dict[str, DataFrame] | None = None,
 ) -> FeatureJobResult:
     """Runs the feature job in ``score`` or ``train`` mode, writing under ``output``.
 
+    ``tables`` replaces inputs under ``base``, as in :func:`feature_rows`.
+
     ``output/rows`` holds the feature rows as Parquet and ``output/lines`` the sparse text.
     With ``resume`` a restarted run keeps committed stages and redoes the rest, so the final
     output equals one uninterrupted run; without it every stage is replaced.
@@ -115,9 +118,10 @@ def run_feature_job(
         _claim_output(spark, output, f"base={base}|mode={mode}|with_browse={with_browse}")
 
     def build() -> DataFrame:
-        rows = feature_rows(spark, base, with_browse=with_browse)
+        rows = feature_rows(spark, base, with_browse=with_browse, tables=tables)
         if mode == "train":
-            rows = labelled_rows(rows, RiskInputs(spark, base).labels)
+            given = (tables or {}).get("overdue_labels")
+            rows = labelled_rows(rows, RiskInputs(spark, base).labels if given is None else distinct_labels(given))
         return rows
 
     _stage(spark, build, rows_path, resume, lambda df, p: df.write.mode("overwrite").parquet(p))
@@ -128,6 +132,23 @@ def run_feature_job(
     return FeatureJobResult(rows, rows_path, lines_path, n_rows)
 
 
+def run_export_job(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, int]:
+    """The feature job over a text export: train files with labels, test files without.
+
+    Each mode is worked out from its own files. Writes the checked tables, the feature rows and
+    their text lines under ``output``; returns both modes' rows and the number of train rows.
+    """
+    written = load_export(lines, f"{output}/tables")
+    results = {}
+    for folder, mode in (("train", "train"), ("test", "score")):
+        chosen = (F.col("quality") == "valid") & (F.col("mode") == folder)
+        tables = {name: rows.where(chosen) for name, rows in written.items()}
+        results[folder] = run_feature_job(spark, output, f"{output}/{folder}", mode, tables=tables)
+    train, test = results["train"].rows, results["test"].rows.withColumn("label", F.lit(None).cast("int"))
+    both = train.withColumn("mode", F.lit("train")).unionByName(test.withColumn("mode", F.lit("test")))
+    return both.select("mode", "user_id", "loan_ts", "label", "features"), results["train"].n_rows
+
+
 def preview_and_count(rows: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows by (user_id, loan_ts nulls first, label) and the total count."""
     order = [F.col("user_id").asc(), F.col("loan_ts").asc_nulls_first(), F.col("label").asc()]
