@@ -7,7 +7,7 @@ pipelines saved to a folder and loaded by separate scoring jobs.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark import StorageLevel
@@ -52,7 +52,7 @@ def read_labelled_vectors(spark: SparkSession, path: str) -> DataFrame:
     return with_vector(read_sparse_text(spark, path).select(F.col("head").cast("double").alias("label"), "features"))
 
 
-def fit_persisted(pipeline: Pipeline, data: DataFrame) -> PipelineModel:
+def fit_persisted(pipeline: Estimator, data: DataFrame) -> Model:
     """Fits on ``data`` held in memory (spilling to disk) for the iterative passes only."""
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer, Word2Vec
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ from riskweave.sources.scores import write_scores
 from riskweave.sources.sequence_text import read_vocabulary, write_sequences, write_vocabulary
 
 SPLIT_SEED = 7
+# Terms that share a slot are counted together; none is left out.
+TERM_SLOTS = 1 << 16
+REGULARISATIONS = [0.01, 0.1, 1.0, 10.0, 100.0]
 
 
 def training_export(browse: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -55,8 +60,11 @@ def ordered_split(rows: DataFrame, seed: int = SPLIT_SEED, tie: list[str] | None
     return first_share_split(global_positions(rows, order))
 
 
-def sequence_classifier(n: int = 3, vocab_size: int = 1 << 18) -> Pipeline:
-    """Order-aware binary classifier: unigrams to n-grams of ids, counted, then logistic."""
+def sequence_classifier(n: int = 3, seed: int = SPLIT_SEED) -> TrainValidationSplit:
+    """Order-aware binary classifier: unigrams to n-grams of ids, hashed and counted, then logistic.
+
+    The regularisation is the one with the least log loss on a quarter of the rows it is fitted on.
+    """
     as_text = SQLTransformer(
         statement="SELECT *, transform(filter(ids, x -> x != %d), x -> cast(x as string)) AS _words FROM __THIS__" % PAD_ID
     )
@@ -64,9 +72,16 @@ def sequence_classifier(n: int = 3, vocab_size: int = 1 << 18) -> Pipeline:
     concat = SQLTransformer(
         statement="SELECT *, concat(_words, %s) AS _terms FROM __THIS__" % ", ".join(f"_g{k}" for k in range(2, n + 1))
     )
-    cv = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocab_size, minDF=2.0)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[as_text, *grams, concat, cv, lr])
+    counts = HashingTF(inputCol="_terms", outputCol="features", numFeatures=TERM_SLOTS)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    return TrainValidationSplit(
+        estimator=Pipeline(stages=[as_text, *grams, concat, counts, lr]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REGULARISATIONS).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        trainRatio=0.75,
+        seed=seed,
+        parallelism=len(REGULARISATIONS),
+    )
 
 
 def score_column(scored: DataFrame) -> DataFrame:
@@ -86,7 +101,7 @@ def train_sequence_classifier(browse: DataFrame, labels: DataFrame, model_path:
     inputs = model_inputs(sequence_heads(browse), vocab)
     rows = ordered_split(inputs.join(labels, "user_id", "inner"), tie=["label"])
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    model = fit_persisted(sequence_classifier(), train)
+    model = fit_persisted(sequence_classifier(), train).bestModel
     model.write().overwrite().save(f"{model_path}/model")
     scored = score_column(model.transform(rows.withColumn("label", F.col("label").cast("double"))))
     return evaluate_by_split(scored)
