@@ -361,6 +361,11 @@ def scan_images(spark: SparkSession, base: str) -> DataFrame:
     return img_src.scan_images(_table(spark, base, "image_files"))
 
 
+def scan_image_folders(spark: SparkSession, base: str) -> DataFrame:
+    """Photos of nested folders at 32 by 32, with their own size."""
+    return image_job.scan_image_folders(_table(spark, base, "photo_files"), scratch_path(spark, "photos"))
+
+
 def resize_images(spark: SparkSession, base: str) -> DataFrame:
     return im.resize_images(scan_images(spark, base))
 

@@ -23,13 +23,13 @@ from riskweave.operators.images import (
     N_CLASSES,
     apply_mean,
     dedupe_listing_labels,
-    join_image_labels,
     log_bin_labels,
     mean_image,
     resize_images,
+    resize_pixels,
 )
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
-from riskweave.sources.images import scan_images
+from riskweave.sources.images import decode_image, file_name, scan_images
 from riskweave.sources.listings import scan_listing_json
 from riskweave.sources.scores import write_class_scores
 
@@ -42,8 +42,23 @@ def sales_classes(listing_lines: DataFrame) -> DataFrame:
 
 
 def labelled_images(listing_lines: DataFrame, image_files: DataFrame) -> DataFrame:
-    """Resized images that have a sales class."""
-    return join_image_labels(resize_images(scan_images(image_files)), sales_classes(listing_lines))
+    """Resized images that have a sales class; only those are decoded."""
+    classes = sales_classes(listing_lines).select("image_name", "sales_class")
+    files = image_files.withColumn("image_name", file_name("path")).join(classes, "image_name")
+    return resize_images(scan_images(files, ("sales_class",)), keep=("sales_class",))
+
+
+def scan_image_folders(image_files: DataFrame, output: str) -> DataFrame:
+    """Every decodable file's size and its pixels at 32 by 32.
+
+    ``output/decoded=true`` holds these rows, ``output/decoded=false`` the paths of the other files.
+    """
+    images = image_files.select("path", file_name("path").alias("file_name"), decode_image("content").alias("img"))
+    decoded = F.col("img.pixels").isNotNull()
+    pixels = resize_pixels(*[F.col(f"img.{c}") for c in ("pixels", "height", "width", "channels")])
+    rows = images.select("path", "file_name", "img.height", "img.width", F.when(decoded, pixels).alias("pixels"), decoded.alias("decoded"))
+    rows.write.partitionBy("decoded").parquet(output)
+    return image_files.sparkSession.read.schema(rows.schema).parquet(output).where("decoded").drop("decoded")
 
 
 def split_images(labelled: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:

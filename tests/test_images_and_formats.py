@@ -54,17 +54,17 @@ def test_png_roundtrip_all_filters_and_colour_types():
     rng = np.random.default_rng(3)
     for ctype, ch in ((0, 1), (2, 3), (6, 4)):
         pixels = rng.integers(0, 256, size=(7, 5, ch), dtype=np.uint8)
-        decoded = img_src.decode_png(encode_png(pixels, ctype))
+        decoded = img_src.decode_file(encode_png(pixels, ctype))
         assert decoded is not None
         h, w, c, values = decoded
         assert (h, w, c) == (7, 5, ch)
-        assert values == pixels.reshape(-1).tolist()
+        assert list(values) == pixels.reshape(-1).tolist()
 
 
 def test_undecodable_files():
     good = encode_png(np.zeros((4, 4, 3), dtype=np.uint8), 2)
-    assert img_src.decode_png(good[: len(good) // 2]) is None
-    assert img_src.decode_png(b"not an image") is None
+    assert img_src.decode_file(good[: len(good) // 2]) is None
+    assert img_src.decode_file(b"not an image") is None
 
 
 def test_scan_and_resize(spark):
