@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.arrays import pad_ids, top_class, truncate_tokens
+from riskweave.functions.arrays import pad_ids, top_class
 from riskweave.operators import assemble as asm
 from riskweave.operators import features as fe
 from riskweave.operators import images as im
@@ -266,12 +266,13 @@ def filter_unknown_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def truncate_sequences(spark: SparkSession, base: str) -> DataFrame:
-    seq = sq.behavior_sequences(_browse(spark, base))
-    return seq.select("user_id", truncate_tokens("tokens", sq.MAX_TOKENS).alias("tokens"))
+    return sq.sequence_heads(_browse(spark, base)).select("user_id", "tokens")
 
 
 def pad_sequences(spark: SparkSession, base: str) -> DataFrame:
-    encoded = encode_tokens(spark, base)
+    browse = _browse(spark, base)
+    tails = sq.sequence_heads(browse, sq.PADDED_LENGTH, last=True)
+    encoded = sq.encode_tokens(tails, sq.model_vocabulary(browse))
     return encoded.select("user_id", pad_ids("ids", sq.PADDED_LENGTH).alias("ids"))
 
 

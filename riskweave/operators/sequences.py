@@ -84,8 +84,10 @@ def sequence_pieces(browse: DataFrame, n: int = MAX_TOKENS) -> DataFrame:
     )
 
 
-def sequence_heads(browse: DataFrame, n: int = MAX_TOKENS, rows_per_task: int = 2_000_000) -> DataFrame:
-    """(user_id, tokens, length): the first ``n`` tokens of each sequence and its full length.
+def sequence_heads(
+    browse: DataFrame, n: int = MAX_TOKENS, rows_per_task: int = 2_000_000, last: bool = False
+) -> DataFrame:
+    """(user_id, tokens, length): the first (or ``last``) ``n`` tokens of each sequence and its full length.
 
     Never builds a whole sequence. Runs of a hot user are spread over salt buckets sized to
     ``rows_per_task``; each bucket keeps only its first ``n`` runs, and the user's heads are
@@ -100,14 +102,15 @@ def sequence_heads(browse: DataFrame, n: int = MAX_TOKENS, rows_per_task: int =
         ),
     )
     heads = salted.groupBy("user_id", "_salt").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("ord", "token", "n"))), 1, n).alias("head"),
+        F.slice(F.sort_array(F.collect_list(F.struct("ord", "token", "n")), asc=not last), 1, n).alias("head"),
         F.sum("n").alias("len"),
     )
     merged = heads.groupBy("user_id").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, n).alias("runs"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("head")), asc=not last), 1, n).alias("runs"),
         F.sum("len").alias("length"),
     )
-    return merged.select("user_id", truncate_tokens(_expand(F.col("runs")), n).alias("tokens"), "length")
+    tokens = truncate_tokens(_expand(F.col("runs")), n)
+    return merged.select("user_id", (F.reverse(tokens) if last else tokens).alias("tokens"), "length")
 
 
 def token_counts(browse: DataFrame) -> DataFrame:
