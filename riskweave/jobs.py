@@ -252,7 +252,7 @@ def vocabulary_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, base: str) -> DataFrame:
     browse = _browse(spark, base)
-    return sq.encode_tokens(sq.behavior_sequences(browse), sq.model_vocabulary(browse))
+    return sq.encoded_sequences(browse, sq.model_vocabulary(browse))
 
 
 def filter_min_length(spark: SparkSession, base: str) -> DataFrame:
@@ -261,8 +261,7 @@ def filter_min_length(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_unknown_ratio(spark: SparkSession, base: str) -> DataFrame:
     browse = _browse(spark, base)
-    vocab = sq.model_vocabulary(browse)
-    return sq.filter_unknown_share(sq.encode_tokens(sq.behavior_sequences(browse), vocab), vocab)
+    return sq.encoded_sequences(browse, sq.model_vocabulary(browse), sq.MAX_UNKNOWN_SHARE)
 
 
 def truncate_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -288,7 +287,8 @@ def sequence_heads(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, base: str) -> DataFrame:
     inp = _inputs(spark, base)
-    rows = sq.attach_labels(sq.behavior_sequences(inp.valid("browse_history")), inp.labels)
+    events = sq.events_of(inp.valid("browse_history"), inp.labels)
+    rows = sq.attach_labels(sq.behavior_sequences(events), inp.labels)
     return rows.select("user_id", "label", "tokens")
 
 

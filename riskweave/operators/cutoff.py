@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # A key above this many rows gets its events spread over several tasks.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# A per-key table of at most this many rows (a few tens of bytes each) is broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def before_cutoff(ts: Column | str = "ts", cutoff: Column | str = "loan_ts") -> Column:
@@ -40,17 +38,14 @@ def hot_keys(
     return hot.select(key, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_n_salts"))
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows; counted once per DataFrame.
+def fits_broadcast(small: DataFrame, max_bytes: int | None = None) -> bool:
+    """True when Spark expects ``small`` to take at most ``max_bytes``; runs no job.
 
-    The count stops after ``max_rows + 1`` rows, so the check stays cheap on a large table.
+    Without ``max_bytes`` the session's ``spark.sql.autoBroadcastJoinThreshold`` holds.
     """
-    cached = getattr(small, "_fits_broadcast", None)
-    if cached is not None and cached[0] == max_rows:
-        return cached[1]
-    ok = small.limit(max_rows + 1).count() <= max_rows
-    small._fits_broadcast = (max_rows, ok)
-    return ok
+    if max_bytes is None:
+        max_bytes = small.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
 def salted_join(
@@ -59,18 +54,18 @@ def salted_join(
     key: str = "user_id",
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Equi-join ``events`` with a per-key table ``small`` on ``key``, safe for hot keys.
 
-    ``how`` is ``inner`` or ``left`` (events kept). When ``small`` has at most
-    ``max_broadcast_rows`` rows it is broadcast: events never move, so a hot key costs
+    ``how`` is ``inner`` or ``left`` (events kept). When ``small`` is expected to take at most
+    ``max_broadcast_bytes`` it is broadcast: events never move, so a hot key costs
     nothing extra. Beyond that, the hottest keys are salted: the salt of an event is a hash
     of the whole row, so a retried task puts every row in the same bucket again.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    if fits_broadcast(small, max_broadcast_rows):
+    if fits_broadcast(small, max_broadcast_bytes):
         return events.join(F.broadcast(small), key, how)
     hot = F.broadcast(hot_keys(events, key, rows_per_task))
     event_cols = events.columns

@@ -11,12 +11,12 @@ exactly the sub-behaviour codes of the valid rows, so no sequence is built to co
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import pad_ids, share_equal, truncate_tokens
-from riskweave.operators.cutoff import hot_keys
-from riskweave.operators.ranking import global_positions
+from riskweave.operators.cutoff import hot_keys, salted_join
+from riskweave.operators.ranking import global_positions, running_totals
 
 UNKNOWN = "UNKNOWN"
 PAD = "<pad>"
@@ -43,8 +43,13 @@ def _runs(browse: DataFrame, order: Column) -> DataFrame:
     )
 
 
-def _expand(runs: Column) -> Column:
-    return F.flatten(F.transform(runs, lambda r: F.array_repeat(r["token"], r["n"].cast("int"))))
+def _expand(runs: Column, value: str = "token") -> Column:
+    return F.flatten(F.transform(runs, lambda r: F.array_repeat(r[value], r["n"].cast("int"))))
+
+
+def events_of(browse: DataFrame, users: DataFrame) -> DataFrame:
+    """The events of ``users`` only, so that no sequence of another user is built."""
+    return salted_join(browse, users.select("user_id").distinct(), "user_id")
 
 
 def ordered_sequences(browse: DataFrame, order: Column, descending: bool = False) -> DataFrame:
@@ -69,12 +74,12 @@ def recent_first_sequences(browse: DataFrame) -> DataFrame:
 def sequence_pieces(browse: DataFrame, n: int = MAX_TOKENS) -> DataFrame:
     """(user_id, piece, tokens, length): each whole sequence cut into pieces of ``n`` tokens.
 
-    Places come from a running count over the runs, so a long sequence is never one list.
+    Places come from a running count over the runs, so a long sequence is never one list and
+    never in one task.
     """
-    runs = _runs(browse, order_key())
-    lengths = runs.groupBy("user_id").agg(F.sum("n").alias("length"))
-    before = Window.partitionBy("user_id").orderBy("ord", "token").rowsBetween(Window.unboundedPreceding, -1)
-    placed = runs.withColumn("at", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    runs = _runs(browse, order_key()).withColumn("place", F.struct("ord", "token")).withColumn("upto", F.col("n"))
+    placed = running_totals(runs, "user_id", "place", ["upto"]).withColumn("at", F.col("upto") - F.col("n"))
+    lengths = placed.groupBy("user_id").agg(F.max("upto").alias("length"))
     parts = placed.withColumn("piece", F.explode(F.expr(f"sequence(at div {n}, (at + n - 1) div {n})")))
     first, end = F.greatest("at", F.col("piece") * n), F.least(F.col("at") + F.col("n"), (F.col("piece") + 1) * n)
     parts = parts.select("user_id", "piece", first.alias("ord"), "token", (end - first).alias("n"))
@@ -179,6 +184,22 @@ def encode_tokens(sequences: DataFrame, vocab: DataFrame, tokens: str = "tokens"
     return keyed.join(encoded, "_list", "left").select(*keys, ids.alias("ids"))
 
 
+def encoded_sequences(browse: DataFrame, vocab: DataFrame, max_unknown_share: float = 1.0) -> DataFrame:
+    """(user_id, ids): the sequences of :func:`behavior_sequences` as token ids.
+
+    Ids are joined to the counted runs, before any list exists. Sequences with a larger share of
+    unknown tokens than ``max_unknown_share`` are left out.
+    """
+    known = _runs(browse, order_key()).join(vocab.select("token", "token_id"), "token", "left")
+    unk = vocab.where(F.col("token") == UNKNOWN).agg(F.max("token_id").alias("_unk"))
+    runs = known.crossJoin(F.broadcast(unk)).withColumn("id", F.coalesce("token_id", "_unk").cast("int"))
+    unknown = F.sum(F.when(F.col("id") == F.col("_unk"), F.col("n")).otherwise(0))
+    sequences = runs.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("ord", "token", "id", "n"))).alias("runs"), (unknown / F.sum("n")).alias("share")
+    )
+    return sequences.where(F.col("share") <= max_unknown_share).select("user_id", _expand(F.col("runs"), "id").alias("ids"))
+
+
 def unknown_id(vocab: DataFrame, sentinel: str = UNKNOWN) -> DataFrame:
     return vocab.where(F.col("token") == sentinel).select(F.col("token_id").alias("_unk"))
 

@@ -29,6 +29,7 @@ from riskweave.operators.images import (
     resize_pixels,
 )
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
+from riskweave.session import stored
 from riskweave.sources.images import decode_image, file_name, scan_images
 from riskweave.sources.listings import scan_listing_json
 from riskweave.sources.scores import write_class_scores
@@ -62,21 +63,30 @@ def scan_image_folders(image_files: DataFrame, output: str) -> DataFrame:
 
 
 def split_images(labelled: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Adds ``split``: by MD5 of '<seed>:<path>' (ties by path), first 3/4 train."""
-    ordered = global_positions(labelled, [md5_order_key(seed, "path"), F.col("path")])
-    return first_share_split(ordered).select("path", "file_name", "sales_class", "split", "pixels")
+    """Adds ``split``: by MD5 of '<seed>:<path>' (ties by path, then ``row``), first 3/4 train.
+
+    Only these three columns are sorted. Every image then compares itself with the last train row.
+    """
+    place = F.struct(md5_order_key(seed, "path").alias("key"), "path", "row")
+    split = first_share_split(global_positions(labelled.select(place.alias("place")), [F.col("place")]))
+    last = split.where("split = 'train'").agg(F.max("place").alias("last"))
+    in_train = F.coalesce(place <= F.col("last"), F.lit(False))
+    rows = labelled.crossJoin(F.broadcast(last)).withColumn("split", F.when(in_train, "train").otherwise("test"))
+    return rows.select("path", "file_name", "sales_class", "split", "pixels")
 
 
 def image_dataset(
     spark: SparkSession, listing_lines: DataFrame, image_files: DataFrame, output: str, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Writes ``output/train`` and ``output/test`` tables; returns both, with ``split``."""
-    # The split rows come from a checkpoint, so both writes read fixed rows.
-    rows = split_images(labelled_images(listing_lines, image_files), seed)
-    for part in ("train", "test"):
-        rows.where(F.col("split") == part).drop("split").write.mode("overwrite").parquet(f"{output}/{part}")
+    """Writes ``output/train`` and ``output/test`` tables; returns both, with ``split``.
+
+    ``output/images`` holds the decoded images as they were before the split.
+    """
+    labelled = labelled_images(listing_lines, image_files).withColumn("row", F.monotonically_increasing_id())
+    rows = split_images(stored(labelled, f"{output}/images"), seed)
     parts = [
-        spark.read.parquet(f"{output}/{part}").withColumn("split", F.lit(part)) for part in ("train", "test")
+        stored(rows.where(F.col("split") == part).drop("split"), f"{output}/{part}").withColumn("split", F.lit(part))
+        for part in ("train", "test")
     ]
     return parts[0].unionByName(parts[1]).select("path", "file_name", "sales_class", "split", "pixels")
 
@@ -89,8 +99,7 @@ def normalized_images(dataset: DataFrame, mean_path: str | None = None) -> tuple
     train = dataset.where(F.col("split") == "train")
     mean = mean_image(dataset if train.isEmpty() else train)
     if mean_path:
-        mean.write.mode("overwrite").parquet(mean_path)
-        mean = dataset.sparkSession.read.parquet(mean_path)
+        mean = stored(mean, mean_path)
     return apply_mean(dataset, mean), mean
 
 
@@ -130,7 +139,7 @@ def train_image_classifier(
     if train_extra is not None:
         train = train.unionByName(train_extra.select("values", F.col("sales_class").cast("double")))
     model = fit_persisted(image_classifier(), _features(train))
-    model.write().overwrite().save(f"{model_path}/model")
+    model.save(f"{model_path}/model")
     spark = dataset.sparkSession
     mean = spark.read.parquet(f"{model_path}/mean")
     test = rows.where(F.col("split") == "test")
@@ -154,11 +163,15 @@ def load_image_model(spark: SparkSession, model_path: str) -> ImageModel:
 
 
 def score_images(spark: SparkSession, image_files: DataFrame, model_path: str, output: str | None = None) -> DataFrame:
-    """(path, prediction, confidence) for every decodable image, normalised with the saved mean."""
+    """(path, prediction, confidence) for every decodable image, normalised with the saved mean.
+
+    With ``output``, its folder ``rows`` holds them as a table and ``lines`` as text.
+    """
     saved = load_image_model(spark, model_path)
     resized = resize_images(scan_images(image_files))
     rows = apply_mean(resized, saved.mean)
     scored = predict_classes(saved.model, rows).select("path", "prediction", "confidence")
     if output:
-        write_class_scores(scored, output)
+        scored = stored(scored, f"{output}/rows")
+        write_class_scores(scored, f"{output}/lines")
     return scored

@@ -53,7 +53,7 @@ def grid_search(rows: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
         test_area = None
         if not train.isEmpty():
             model = tried[best][2].fit(train)
-            model.write().overwrite().save(model_path)
+            model.save(model_path)
             test_area = area_under_roc(model.transform(test))
     finally:
         data.unpersist()
@@ -78,7 +78,7 @@ def backtest(rows: DataFrame, model_path: str) -> DataFrame:
     if n_later:
         train = with_vector(ordered.where(F.col("loan_ts") <= until)).withColumn("label", F.col("label").cast("double"))
         model = fit_persisted(random_forest(), binary_label(train))
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         later = probability_of_one(model.transform(with_vector(later)))
     else:
         later = later.withColumn("probability", F.lit(0.0))

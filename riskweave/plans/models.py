@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.arrays import binary_log_loss, threshold
 from riskweave.operators.assemble import FEATURE_WIDTH, dense_features
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
+from riskweave.session import stored
 from riskweave.sources.scores import write_scores
 from riskweave.sources.sparse_text import read_sparse_text
 
@@ -65,16 +66,20 @@ def train_boosted_trees(spark: SparkSession, lines_path: str, model_path: str) -
     """Fits the boosted model on a labelled sparse file; returns (label, probability) per line."""
     data = read_labelled_vectors(spark, lines_path)
     model = fit_persisted(boosted_trees(), data)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return probability_of_one(model.transform(data)).select("label", "probability")
 
 
 def score_feature_rows(spark: SparkSession, rows: DataFrame, model_path: str, output: str | None = None) -> DataFrame:
-    """(user_id, loan_ts, probability) for every feature row, with a saved model."""
+    """(user_id, loan_ts, probability) for every feature row, with a saved model.
+
+    With ``output``, its folder ``rows`` holds them as a table and ``lines`` as text.
+    """
     model = PipelineModel.load(model_path)
     scored = probability_of_one(model.transform(with_vector(rows))).select("user_id", "loan_ts", "probability")
     if output:
-        write_scores(scored, output, score="probability")
+        scored = stored(scored, f"{output}/rows")
+        write_scores(scored, f"{output}/lines", score="probability")
     return scored
 
 
@@ -96,7 +101,7 @@ def train_baseline(
     split = baseline_split(rows, seed)
     pipeline = random_forest() if algorithm == "rf" else boosted_trees()
     model = fit_persisted(pipeline, split.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return probability_of_one(model.transform(split)).select(
         "user_id", "loan_ts", F.col("label").cast("int").alias("label"), "split", "probability"
     )
@@ -106,7 +111,7 @@ def roundtrip_scores(spark: SparkSession, rows: DataFrame, lines_path: str, mode
     """Fits the boosted model, saves it, reloads it and scores ``rows`` with both."""
     data = read_labelled_vectors(spark, lines_path)
     model = fit_persisted(boosted_trees(), data)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     reloaded = PipelineModel.load(model_path)
     first = model.transform(with_vector(rows))
     first = probability_of_one(first, "score_before").drop("probability", "rawPrediction", "prediction")

@@ -8,6 +8,7 @@ the expensive aggregation runs once and both outputs agree.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.assemble import assemble_features
 from riskweave.operators.cutoff import salted_join
 from riskweave.operators.features import bank_features, bill_features, browse_histogram, profile_features
-from riskweave.session import path_exists
+from riskweave.session import move_folder, path_exists, remove_own_folder
 from riskweave.sources.delimited import load_export
 from riskweave.sources.risk_tables import RISK_TABLES, RiskInputs, conform, distinct_labels, is_valid, reject_reason
 from riskweave.sources.sparse_text import write_sparse_text
@@ -67,16 +68,23 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _stage(spark: SparkSession, df_fn, path: str, resume: bool, writer) -> None:
-    """Writes one stage unless ``resume`` is set and its commit marker exists.
+def _stage(spark: SparkSession, df_fn, output: str, name: str, resume: bool, writer) -> None:
+    """Writes stage ``name`` of ``output`` unless ``resume`` is set and the stage is there.
 
-    Spark's file committer publishes a stage's files only when its job commits and writes
-    ``_SUCCESS`` last; an overwrite of an uncommitted stage replaces whatever a stopped
-    attempt left at that path.
+    The stage is written to a new folder beside ``output`` and moved in once it is complete. A
+    stopped attempt therefore leaves nothing in ``output``, and nothing there is ever replaced.
+    A failed attempt removes its folder; one that was killed leaves it beside ``output``, unread.
     """
-    if resume and _committed(spark, path):
-        return
-    writer(df_fn(), path)
+    if path_exists(spark, f"{output}/{name}"):
+        if resume and _committed(spark, f"{output}/{name}"):
+            return
+        raise ValueError(f"{output}/{name} exists already")
+    attempt = f"{output}-attempt-{uuid.uuid4().hex[:12]}"
+    try:
+        writer(df_fn(), f"{attempt}/{name}")
+        move_folder(spark, f"{attempt}/{name}", output)
+    finally:
+        remove_own_folder(spark, attempt)
 
 
 def _claim_output(spark: SparkSession, output: str, arguments: str) -> None:
@@ -91,7 +99,8 @@ def _claim_output(spark: SparkSession, output: str, arguments: str) -> None:
         if recorded != [arguments]:
             raise ValueError(f"{output} holds output of another run: {recorded}")
         return
-    spark.createDataFrame([(arguments,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    recorded = spark.createDataFrame([(arguments,)], "value string").coalesce(1)
+    _stage(spark, lambda: recorded, output, "_arguments", True, lambda df, p: df.write.text(p))
 
 
 def run_feature_job(
@@ -109,7 +118,7 @@ def run_feature_job(
 
     ``output/rows`` holds the feature rows as Parquet and ``output/lines`` the sparse text.
     With ``resume`` a restarted run keeps committed stages and redoes the rest, so the final
-    output equals one uninterrupted run; without it every stage is replaced.
+    output equals one uninterrupted run; without it ``output`` must not hold a run yet.
     """
     if mode not in ("score", "train"):
         raise ValueError("mode is 'score' or 'train'")
@@ -124,10 +133,10 @@ def run_feature_job(
             rows = labelled_rows(rows, RiskInputs(spark, base).labels if given is None else distinct_labels(given))
         return rows
 
-    _stage(spark, build, rows_path, resume, lambda df, p: df.write.mode("overwrite").parquet(p))
+    _stage(spark, build, output, "rows", resume, lambda df, p: df.write.parquet(p))
     rows = spark.read.parquet(rows_path)
     head = "label" if mode == "train" else "user_id"
-    _stage(spark, lambda: rows, lines_path, resume, lambda df, p: write_sparse_text(df, p, head))
+    _stage(spark, lambda: rows, output, "lines", resume, lambda df, p: write_sparse_text(df, p, head))
     n_rows = rows.count() if mode == "train" else None
     return FeatureJobResult(rows, rows_path, lines_path, n_rows)
 
@@ -175,7 +184,7 @@ def scan_risk_tables(spark: SparkSession, base: str, output: str) -> DataFrame:
             .withColumn("quality", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
         )
         path = f"{output}/{table}"
-        tagged.write.mode("overwrite").partitionBy("quality").parquet(path)
+        tagged.write.partitionBy("quality").parquet(path)
         written = spark.read.schema(tagged.schema).parquet(path)
         counts.append(
             written.agg(
@@ -201,9 +210,11 @@ def log_quality_report(spark: SparkSession, base: str, **salting) -> DataFrame:
     so a shared account's rows are spread over several tasks.
     """
     inputs = RiskInputs(spark, base)
-    loans = inputs.raw("loan_time").groupBy("user_id").agg(F.max("loan_ts").alias("_max_loan"))
-    profiles = inputs.raw("user_info").select("user_id").distinct().withColumn("_has_profile", F.lit(True))
-    users = loans.join(profiles, "user_id", "full")
+    loans = inputs.raw("loan_time").select("user_id", "loan_ts", F.lit(None).cast("boolean").alias("profile"))
+    profiles = inputs.raw("user_info").select("user_id", F.lit(None).cast("long").alias("loan_ts"), F.lit(True).alias("profile"))
+    users = loans.unionByName(profiles).groupBy("user_id").agg(
+        F.max("loan_ts").alias("_max_loan"), F.max("profile").alias("_has_profile")
+    )
     reports = []
     for table in EVENT_TABLES:
         raw = inputs.raw(table)

@@ -22,14 +22,18 @@ from riskweave.functions.arrays import binary_log_loss, threshold
 from riskweave.plans.models import fit_persisted
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
 from riskweave.operators.sequences import (
+    MAX_TOKENS,
     PAD_ID,
     attach_labels,
     behavior_sequences,
     distinct_vocabulary,
+    events_of,
     model_inputs,
     model_vocabulary,
     sequence_heads,
+    sequence_pieces,
 )
+from riskweave.session import stored
 from riskweave.sources.scores import write_scores
 from riskweave.sources.sequence_text import read_vocabulary, write_sequences, write_vocabulary
 
@@ -40,16 +44,20 @@ REGULARISATIONS = [0.01, 0.1, 1.0, 10.0, 100.0]
 
 
 def training_export(browse: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Writes ``output/vocabulary`` and ``output/train``; returns the labelled sequences."""
-    rows = attach_labels(behavior_sequences(browse), labels).select("user_id", "label", "tokens")
+    """Writes ``output/vocabulary`` and ``output/train``; returns the labelled sequences.
+
+    ``output/rows`` holds them as a table.
+    """
+    sequences = behavior_sequences(events_of(browse, labels))
+    rows = stored(attach_labels(sequences, labels).select("user_id", "label", "tokens"), f"{output}/rows")
     write_vocabulary(distinct_vocabulary(browse), f"{output}/vocabulary", order="token")
     write_sequences(rows, f"{output}/train", "label")
     return rows
 
 
 def scoring_export(browse: DataFrame, output: str) -> DataFrame:
-    """Writes ``output/score`` lines headed by the user id; returns the sequences."""
-    rows = behavior_sequences(browse)
+    """Writes ``output/score`` lines headed by the user id; returns the sequences, also in ``output/rows``."""
+    rows = stored(behavior_sequences(browse), f"{output}/rows")
     write_sequences(rows, f"{output}/score", "user_id")
     return rows
 
@@ -98,11 +106,11 @@ def train_sequence_classifier(browse: DataFrame, labels: DataFrame, model_path:
     vocab = model_vocabulary(browse)
     write_vocabulary(vocab, f"{model_path}/vocabulary")
     vocab = read_vocabulary(spark, f"{model_path}/vocabulary")
-    inputs = model_inputs(sequence_heads(browse), vocab)
+    inputs = model_inputs(sequence_heads(events_of(browse, labels)), vocab)
     rows = ordered_split(inputs.join(labels, "user_id", "inner"), tie=["label"])
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = fit_persisted(sequence_classifier(), train).bestModel
-    model.write().overwrite().save(f"{model_path}/model")
+    model.save(f"{model_path}/model")
     scored = score_column(model.transform(rows.withColumn("label", F.col("label").cast("double"))))
     return evaluate_by_split(scored)
 
@@ -117,7 +125,10 @@ def evaluate_by_split(scored: DataFrame, label: str = "label", score: str = "sco
 
 
 def score_sequences(spark: SparkSession, browse: DataFrame, model_path: str, output: str | None = None) -> DataFrame:
-    """(user_id, score, prediction) for every model-ready sequence, with the saved model."""
+    """(user_id, score, prediction) for every model-ready sequence, with the saved model.
+
+    With ``output``, its folder ``rows`` holds them as a table and ``lines`` as text.
+    """
     vocab = read_vocabulary(spark, f"{model_path}/vocabulary")
     model = PipelineModel.load(f"{model_path}/model")
     inputs = model_inputs(sequence_heads(browse), vocab)
@@ -125,17 +136,22 @@ def score_sequences(spark: SparkSession, browse: DataFrame, model_path: str, out
         "user_id", "score", threshold("score").alias("prediction")
     )
     if output:
-        write_scores(scored, output)
+        scored = stored(scored, f"{output}/rows")
+        write_scores(scored, f"{output}/lines")
     return scored
 
 
 def token_embeddings(browse: DataFrame, seed: int = 7, partitions: int | None = None) -> DataFrame:
-    """100-dimension token vectors from the sequences (window 5, min count 5)."""
-    sentences = behavior_sequences(browse)
+    """100-dimension token vectors from the sequences (window 5, min count 5).
+
+    Training cuts its sentences every 1,000 tokens, so they come as pieces of that length.
+    """
+    sentences = sequence_pieces(browse, MAX_TOKENS).select("tokens")
     n_parts = partitions or max(1, sentences.sparkSession.sparkContext.defaultParallelism)
     # Training runs on n_parts partitions in parallel; their updates are averaged per round.
     w2v = Word2Vec(
-        vectorSize=100, windowSize=5, minCount=5, seed=seed, inputCol="tokens", outputCol="_v", numPartitions=n_parts
+        vectorSize=100, windowSize=5, minCount=5, maxSentenceLength=MAX_TOKENS, seed=seed,
+        inputCol="tokens", outputCol="_v", numPartitions=n_parts,
     )
     model = fit_persisted(w2v, sentences.repartition(n_parts))
     return model.getVectors().select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,6 +31,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Writes ``rows`` as Parquet to the new folder ``path`` and returns them as read from there.
+
+    Whatever is derived from the result starts at the files, not at the work behind them.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def move_folder(spark: SparkSession, path: str, into: str) -> None:
+    """Moves the folder ``path`` into the folder ``into``, which is made if it isn't there."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(into)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target, source.getName())):
+        raise OSError(f"cannot move {path} to {into}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, asked through the Hadoop file system the session uses."""
     jvm = spark.sparkContext._jvm

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 
 def write_scores(scores: DataFrame, path: str, key: str = "user_id", score: str = "score", sep: str = ",") -> None:
-    """One ``key<sep>score`` line per row, replacing earlier output at ``path``."""
-    scores.select(F.concat(F.col(key).cast("string"), F.lit(sep), F.col(score).cast("string")).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    """One ``key<sep>score`` line per row, in the new folder ``path``."""
+    scores.select(F.concat(F.col(key).cast("string"), F.lit(sep), F.col(score).cast("string")).alias("value")).write.text(path)
 
 
 def read_scores(spark: SparkSession, path: str, key: str = "user_id", score: str = "score", sep: str = ",") -> DataFrame:
@@ -26,4 +24,4 @@ def write_class_scores(rows: DataFrame, path: str, key: str = "path") -> None:
         F.concat_ws("\t", F.col(key), F.col("prediction").cast("string"), F.col("confidence").cast("string")).alias(
             "value"
         )
-    ).write.mode("overwrite").text(path)
+    ).write.text(path)

@@ -16,8 +16,8 @@ def sequence_line(head: str, tokens: str = "tokens"):
 
 
 def write_sequences(rows: DataFrame, path: str, head: str, tokens: str = "tokens") -> None:
-    """One line per row, replacing earlier output at ``path``."""
-    rows.select(sequence_line(head, tokens).alias("value")).write.mode("overwrite").text(path)
+    """One line per row, in the new folder ``path``."""
+    rows.select(sequence_line(head, tokens).alias("value")).write.text(path)
 
 
 def parse_labelled_sequences(lines: DataFrame, line: str = "value") -> DataFrame:
@@ -45,7 +45,7 @@ def write_vocabulary(vocab: DataFrame, path: str, order: str | None = "token_id"
     """
     out = vocab.repartition(1)
     out = out.sortWithinPartitions(order) if order else out
-    out.select("token").write.mode("overwrite").text(path)
+    out.select("token").write.text(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:

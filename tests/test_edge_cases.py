@@ -46,8 +46,8 @@ def test_salted_join_equals_broadcast_join(spark):
     rows = [("hot", t, t % 2, float(t), 0) for t in range(1, 200)] + [("cold", 5, 1, 2.0, 0)]
     events = spark.createDataFrame(rows, BANK)
     loans = spark.createDataFrame([("hot", 150), ("hot", 300), ("cold", 10)], LOANS)
-    plain = fe.bank_features(events, loans).collect()
-    salted = fe.bank_features(events, loans, max_broadcast_rows=0, rows_per_task=10).collect()
+    plain = fe.bank_features(events, loans, max_broadcast_bytes=2**63).collect()
+    salted = fe.bank_features(events, loans, max_broadcast_bytes=0, rows_per_task=10).collect()
     assert_same_rows(salted, plain)
 
 

@@ -24,12 +24,24 @@ def _files(root):
     )
 
 
-def test_restart_after_stopped_attempt_equals_one_run(spark, base):
+def test_restart_after_stopped_attempt_equals_one_run(spark, base, monkeypatch):
     out = scratch_path(spark, "restart").replace("file:", "")
-    # A stopped attempt: a partial stage folder with an uncommitted file and no marker.
-    os.makedirs(f"{out}/rows/_temporary/0", exist_ok=True)
-    with open(f"{out}/rows/_temporary/0/part-00000.parquet", "w") as fh:
+    # What a killed attempt leaves: a partial stage beside the output.
+    os.makedirs(f"{out}-attempt-killed/rows/_temporary/0")
+    with open(f"{out}-attempt-killed/rows/_temporary/0/part-00000.parquet", "w") as fh:
         fh.write("partial")
+
+    def stop_halfway(rows, path, head):
+        rows.limit(3).select("user_id").write.text(path)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(risk_job, "write_sparse_text", stop_halfway)
+        jobs.risk_features_restart(spark, base, out)
+    assert os.path.exists(f"{out}/rows/_SUCCESS") and not os.path.exists(f"{out}/lines")
+    assert [f for f in os.listdir(os.path.dirname(out)) if f.startswith(os.path.basename(out) + "-attempt")] == [
+        os.path.basename(out) + "-attempt-killed"
+    ]
     first = jobs.risk_features_restart(spark, base, out).collect()
     expected = jobs.assemble_features(spark, base).collect()
     assert_same_rows(first, expected)
