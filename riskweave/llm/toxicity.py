@@ -7,8 +7,9 @@ its log-likelihoods under the two models, divided by its length. A text is judge
 telling words and by the average over all of it, weighed by a logistic regression on labelled
 documents that the counts didn't use.
 
-The models are fitted on a bounded sample of labelled documents (``PER_CLASS`` of each label) and
-hold at most ``MOST_GRAMS`` byte sequences, the most frequent ones. Scoring reads whole texts.
+The counts come from all labelled documents but those that the regression is fitted on, at most
+``PER_CLASS`` of each label. The models hold at most ``MOST_GRAMS`` byte sequences, the most frequent
+ones. Scoring reads whole texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.words import Words, slices, split_words
 
-PER_CLASS = 10_000
+PER_CLASS = 2_500
 MOST_GRAMS = 1_000_000
 TOXIC_FROM = 0.7
 RIDGE = 0.01
@@ -171,17 +172,20 @@ def _with_features(rows: DataFrame, model: Model, kept: str) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
-    """Fits the models on at most ``per_class`` documents of each label (``doc_id``, ``toxic`` 0 or 1).
+    """Fits the models on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
-    The sample is drawn by a hash of the id. Without any labelled document of one kind the model
-    knows nothing and every text scores 0.5.
+    A quarter of each label's documents, at most ``per_class``, gives the regression and the others
+    the counts. They are drawn by a hash of the id. Without any labelled document of one kind the
+    model knows nothing and every text scores 0.5.
     """
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("doc_id", F.lit("weights"))
     known = labels.select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sample = [known.where(F.col("toxic") == x).orderBy(draw, "doc_id").limit(per_class) for x in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    held_back = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(4)) == 0
-    most = _gram_counts(rows.where(~held_back)).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MOST_GRAMS)
+    drawn = known.where(F.pmod(draw, F.lit(4)) == 0)
+    parts = [drawn.where(F.col("toxic") == x).orderBy(draw, "doc_id").limit(per_class) for x in (0, 1)]
+    held_back = F.broadcast(parts[0].union(parts[1]))
+    texts = docs.select("doc_id", "text")
+    counted = texts.join(known.join(held_back.select("doc_id"), "doc_id", "left_anti"), "doc_id")
+    most = _gram_counts(counted).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MOST_GRAMS)
     table = most.toArrow()
     nothing = Model(*[np.zeros(0, np.uint64), np.zeros(0)] * 2, np.zeros(4))
     counts = np.stack([table[c].to_numpy() for c in ("toxic", "ordinary")])
@@ -190,7 +194,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model
     grams = table["gram"].to_numpy().astype(np.uint64)
     order = np.argsort(grams)
     model = Model(grams[order], *_smoothed(grams[order], counts[:, order]), np.zeros(4))
-    measured = _with_features(rows.where(held_back), model, "toxic").toArrow()
+    measured = _with_features(texts.join(held_back, "doc_id"), model, "toxic").toArrow()
     values = np.column_stack([measured[c].to_numpy() for c in ("top", "top_mean", "mean")])
     return model._replace(weights=_logistic(values, measured["toxic"].to_numpy().astype(float)))
 
