@@ -2,8 +2,9 @@
 
 Balanced label propagation: every document starts in a shard drawn from its id. In each round the
 documents with one text look where most of them are and move there, as far as that shard's quota
-allows. At last the documents are lined up by shard and link and cut into equal parts, which
-makes the row counts exact and parts linked documents only where a cut falls.
+allows. Linked documents that are still apart then join the most of them. At last all are lined up by
+shard and link and cut into equal parts, which makes the row counts exact and parts linked documents
+only where a cut falls.
 
 All of it is joins, counts and one distributed sort; texts are read once.
 """
@@ -78,6 +79,14 @@ def _propagate(docs: DataFrame, shards: int, turn: int) -> DataFrame:
     return docs.join(moves, "link", "left").select(*kept, F.coalesce("to_shard", "shard").alias("shard"))
 
 
+def _gathered(docs: DataFrame) -> DataFrame:
+    """Every link in the one shard that holds most of its documents; the cuts see to the row counts."""
+    votes = docs.where("has_links").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    homes = votes.groupBy("link").agg(F.max(F.struct("n", "shard")).alias("most")).select("link", F.col("most.shard").alias("home"))
+    kept = [c for c in docs.columns if c != "shard"]
+    return docs.join(homes, "link", "left").select(*kept, F.coalesce("home", "shard").alias("shard"))
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = ROUNDS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot``; shards' row counts differ by one at most.
 
@@ -89,6 +98,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = ROUNDS) ->
     placed = _linked(docs, shards)
     for turn in range(rounds):
         placed = _propagate(placed.checkpoint(), shards, turn)
+    placed = _gathered(placed.checkpoint())
     order = [F.col(c) for c in ("shard", "link", "doc_id", "text_crc32")]
     lined_up = global_positions(placed, order).drop("shard")
     total = lined_up.agg(F.count(F.lit(1)).alias("n_rows"))

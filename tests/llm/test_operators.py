@@ -211,6 +211,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(x) > 1 for x in where.values()) <= 15
 
 
+def test_only_cuts_part_copies_before_the_rounds_settle(spark):
+    texts = [f"text {i // 20}" for i in range(2000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where = defaultdict(set)
+    for r in shards.shard_documents(table, 8, rounds=1).collect():
+        where[texts[r.doc_id]].add(r.shard)
+    assert sum(len(x) > 1 for x in where.values()) <= 7
+
+
 def test_license_rules(spark):
     texts = {
         "Licensed under the GNU Lesser General Public License version 3.": ["gpl", "lgpl-3.0"],
