@@ -69,6 +69,8 @@ FAMILIES = [
     ("cc-by-nc-sa", "nc", "cc by nc sa"),
     ("cc-by-nc", "nc", "cc by nc"),
     ("cc-by-sa", "sa", "cc by sa"),
+    ("cc-by-nd", "nd", "cc by nd"),
+    ("cc-by", "cc", "cc by"),
     ("unlicense", "unlicense", "(the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("zlib", "zlib", "zlib( libpng)? license"),
@@ -94,6 +96,49 @@ FAMILIES = [
     ("gpl", "general", "(gnu )?general public license"),
     ("apache", "apache", "apache( software)? license"),
 ]
+#: Short names that mean a licence only after words that announce one.
+SHORT_NAMES = [
+    ("mit-0", "mit", "mit 0"),
+    ("mit", "mit", "mit"),
+    ("isc", "isc", "isc"),
+    ("zlib", "zlib", "zlib"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("bsd", "bsd", "bsd"),
+    ("gpl", "gpl", "(gnu )?gpl"),
+    ("gfdl", "gfdl", "(gnu )?gfdl( 1 [123])?"),
+    ("apache-1.1", "apache", "apache 1 1"),
+    ("apache", "apache", "apache"),
+    ("mpl-1.1", "mpl", "mpl 1 1"),
+    ("mpl", "mpl", "mpl"),
+    ("epl-1.0", "epl", "epl (v ?)?1 0"),
+    ("epl-2.0", "epl", "epl (v ?)?2 0"),
+    ("epl", "epl", "epl"),
+    ("cpl", "cpl", "cpl( 1 0)?"),
+    ("cpal", "cpal", "cpal( 1 0)?"),
+    ("bsl-1.0", "bsl", "bsl 1 0"),
+    ("busl-1.1", "busl", "busl( 1 1)?"),
+    ("sspl", "sspl", "sspl( 1 0)?"),
+    ("ofl", "ofl", "(sil )?ofl( 1 [01])?"),
+    ("odbl", "odbl", "odbl( 1 0)?"),
+    ("ms-pl", "ms", "ms pl"),
+    ("ms-rl", "ms", "ms rl"),
+    ("upl", "upl", "upl( 1 0)?"),
+    ("afl", "afl", "afl( [123] [012])?"),
+    ("osl", "osl", "osl( [123] [01])?"),
+    ("ecl", "ecl", "ecl( [12] 0)?"),
+]
+#: SPDX identifiers that are common words or product names elsewhere.
+IDENTIFIERS = [
+    ("elastic", "elastic", "elastic 2 0"),
+    ("artistic", "artistic", "artistic [12] 0"),
+    ("python", "python", "python 2 0"),
+    ("python", "psf", "psf 2 0"),
+    ("php", "php", "php 3 01?"),
+    ("ruby", "ruby", "ruby"),
+    ("openssl", "openssl", "openssl"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("w3c", "w3c", "w3c"),
+]
 #: How a licence is given, from the surest form to the weakest, with its weight.
 FORMS = [
     ("spdx license identifier {}", 1.0),
@@ -119,7 +164,11 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def rules() -> list[dict]:
     """All rules in order of priority."""
-    named = [(label, key, form.format(f"({name})"), weight) for form, weight in FORMS for label, key, name in FAMILIES]
+    names = [[*FAMILIES, *SHORT_NAMES, *IDENTIFIERS], [*FAMILIES, *SHORT_NAMES], FAMILIES]
+    named = [
+        (label, key, form.format(f"({name})"), weight)
+        for (form, weight), known in zip(FORMS, names, strict=True) for label, key, name in known
+    ]
     every = [*NOTICES[:3], *named, *NOTICES[3:]]
     return [
         {"priority": i, "label": label, "keyword": f" {key} ", "pattern": f"(?<= )(?:{words})(?= )", "weight": weight}
@@ -159,8 +208,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``score``, the greatest weight of a detection. Null and empty texts have no words and no labels.
     """
     reduced = F.regexp_replace(F.translate("text", _CAPITALS, _SMALL), _OTHER, " ")
-    gate = F.col("text").rlike("(?i)licen[sc]e|gpl|bsd|apache|spdx|commons|cc0|cc.by|cddl|mpl|eupl|wtfpl|permission|"
-                               "redistribution|domain|reserved|confidential|attribution")
+    gate = F.col("text").rlike(r"(?i)licen[sc]e|gpl|bsd|apache|spdx|commons|cc0|cc[\W_]+by|cddl|mpl|eupl|wtfpl|permission|"
+                               "redistribution|domain|reserved|confidential|attribution|"
+                               r"(released|distributed|published|available|covered)[\W_]+under")
     rows = docs.select(
         F.col("doc_id"),
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),

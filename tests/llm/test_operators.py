@@ -220,6 +220,23 @@ def test_only_cuts_part_copies_before_the_rounds_settle(spark):
     assert sum(len(x) > 1 for x in where.values()) <= 7
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-License-Identifier: ISC", "isc"),
+    ("SPDX-License-Identifier: Zlib", "zlib"),
+    ("SPDX-License-Identifier: EPL-2.0", "epl-2.0"),
+    ("SPDX-License-Identifier: PostgreSQL", "postgresql"),
+    ("Released under MIT", "mit"),
+    ("licensed under the GPL", "gpl"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("CC BY-ND 4.0", "cc-by-nd"),
+    ("available under Python 2.0, from MIT", None),
+])
+def test_short_license_names(spark, text, label):
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.labels == ([label] if label else [])
+
+
 def test_license_rules(spark):
     texts = {
         "Licensed under the GNU Lesser General Public License version 3.": ["gpl", "lgpl-3.0"],
