@@ -18,7 +18,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose toxicity score is below the limit; learns from the labels beside the documents."""
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~toxicity.held_out())
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    scored = toxicity.fit_and_score(docs, labels)
     return docs.join(scored.where(F.col("score") >= toxicity.TOXIC_FROM).select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
 
 

@@ -8,47 +8,47 @@ telling words and by the average over all of it, weighed by a logistic regressio
 documents that the counts didn't use.
 
 The counts come from all labelled documents but those that the regression is fitted on, at most
-``PER_CLASS`` of each label. The models hold at most ``MOST_GRAMS`` byte sequences, the most frequent
-ones. Scoring reads whole texts.
+``PER_CLASS`` of each label. The models are Spark tables that hold every byte sequence met. Texts are
+read once, into packed blocks of word counts. Labels and the evidence of the byte sequences that occur
+in a block are joined to it, so a common sequence is looked up once per block and no text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.words import Words, slices, split_words
+from riskweave.llm.words import Words, slices, split_words, text_bytes
+from riskweave.session import scratch_path, stored
 
 PER_CLASS = 2_500
-MOST_GRAMS = 1_000_000
 TOXIC_FROM = 0.7
 RIDGE = 0.01
 _CONTEXT = 5
 _DISCOUNT = 0.75
 _EDGE = 0x20
+_BLOCK = 16 << 20  # bytes of text
 _TOP = 3  # most telling words that are averaged
+_FEATURES = ["top", "top_mean", "mean"]
 
 
 class Model(NamedTuple):
-    grams: np.ndarray  # sorted byte sequences: context and next byte
-    evidence: np.ndarray  # log-likelihood ratio of the last byte, toxic to ordinary
-    contexts: np.ndarray  # sorted contexts
-    backoff: np.ndarray  # the same for bytes that a context was never seen with
+    evidence: DataFrame  # ``key, value``: log-likelihood ratios, toxic to ordinary, of sequences and contexts
     weights: np.ndarray  # of the features, the last one for a constant
 
 
-def _word_grams(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte sequences of the words ``which`` and where each word's begin: one per byte, one for its end."""
-    sizes = words.end[which] - words.start[which] + 1
+def _word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte sequences of the words in ``data`` and how many each word has: one per byte, one for its end."""
+    sizes = end - start + 1
     begins = np.cumsum(sizes) - sizes
     age = np.arange(sizes.sum()) - np.repeat(begins, sizes)
-    taken = np.minimum(np.repeat(words.start[which], sizes) + age, len(words.data) - 1)
-    stream = words.data[taken].astype(np.uint64)
+    taken = np.minimum(np.repeat(start, sizes) + age, len(data) - 1)
+    stream = data[taken].astype(np.uint64)
     stream[begins + sizes - 1] = _EDGE
     grams = stream.copy()
     for back in range(1, _CONTEXT + 1):
@@ -56,92 +56,196 @@ def _word_grams(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
         before[age < back] = 0
         before[age == back - 1] = _EDGE
         grams |= before << np.uint64(8 * back)
-    return grams, begins
+    return grams.astype(np.int64), sizes
 
 
-def _gram_counts(rows: DataFrame) -> DataFrame:
-    """``gram, toxic, ordinary``: how often each byte sequence occurs in documents of each label."""
+def _spelled(words: Words, which: np.ndarray) -> pa.Array:
+    """The words ``which`` as strings."""
+    sizes = words.end[which] - words.start[which]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    taken = np.arange(offsets[-1]) + np.repeat(words.start[which] - offsets[:-1], sizes)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[taken])]
+    return pa.Array.from_buffers(pa.string(), len(which), buffers)
+
+
+def _pack(**columns: pa.Array | np.ndarray) -> bytes:
+    """``columns`` of any lengths, compressed."""
+    values = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in values]
+    batch, sink = pa.RecordBatch.from_arrays(lists, list(columns)), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+class Block(NamedTuple):
+    """Word counts of a block of texts."""
+
+    spelled: pa.Array  # the distinct words
+    sizes: np.ndarray  # each text's number of distinct words
+    word: np.ndarray  # for each text in turn, the places of its words in spelled
+    n: np.ndarray  # how often the text has them
+
+
+def _unpack(packed: bytes) -> Block:
+    batch = pa.ipc.open_stream(packed).read_next_batch()
+    spelled, sizes, steps, n = (batch.column(c).values for c in ("spelled", "sizes", "steps", "n"))
+    return Block(spelled, sizes.to_numpy(), np.cumsum(steps.to_numpy(), dtype=np.int64), n.to_numpy())
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+def _text_blocks(docs: DataFrame) -> DataFrame:
+    """``block, ids, packed``: blocks of texts with their documents' ids, written once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _BLOCK):
             words = split_words(batch.column("text"), lower=True)
-            if len(words.hash) == 0:
-                continue
-            toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(words.first)) == 1
-            _, which, word = np.unique(words.hash, return_index=True, return_inverse=True)
-            counts = [np.bincount(word, x, len(which)) for x in (toxic, ~toxic)]
-            grams, begins = _word_grams(words, which)
-            of = np.repeat(np.arange(len(which)), np.diff([*begins, len(grams)]))
-            found, place = np.unique(grams, return_inverse=True)
-            sums = [pa.array(np.bincount(place, c[of], len(found)).astype(np.int64)) for c in counts]
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *sums], ["gram", "toxic", "ordinary"])
-
-    seen = rows.select("text", "toxic").mapInArrow(count, "gram long, toxic long, ordinary long")
+            keys, which, word = np.unique(words.hash, return_index=True, return_inverse=True)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+            cells, n = np.unique(text * len(keys) + word, return_counts=True)
+            text, word = np.divmod(cells, max(len(keys), 1))
+            packed = _pack(
+                spelled=_spelled(words, which), sizes=np.bincount(text, minlength=batch.num_rows).astype(np.int32),
+                steps=np.diff(word, prepend=0).astype(np.int32), n=n.astype(np.int32),
+            )
+            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
+            yield pa.RecordBatch.from_arrays([ids, pa.array([packed], pa.binary())], ["ids", "packed"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    blocks = texts.mapInArrow(read, "ids array<long>, packed binary").withColumn("block", F.monotonically_increasing_id())
+    return stored(blocks, scratch_path(docs.sparkSession, "text-words"))
+
+
+def _with_found(blocks: DataFrame, asked: DataFrame, table: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """``work`` on each block and what ``table`` (``key, value``) has of the rows ``asked`` (``block, key``) for it.
+
+    Compressed, the table looks small enough to broadcast, but it grows with the input.
+    """
+    found = asked.withColumnRenamed("block", "of_block").join(table.hint("merge"), "key")
+    return blocks.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(work, schema)
+
+
+def _block_grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    data, edges = text_bytes(block.spelled)
+    return _word_grams(data, edges[:-1], edges[1:])
+
+
+def _gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """``gram, toxic, ordinary``: how often each byte sequence occurs in documents of each label."""
+
+    def count(blocks: pa.Table, found: pa.Table) -> pa.Table:
+        block = _unpack(blocks["packed"][0].as_py())
+        places, values = found["place"].to_numpy(), found["value"].to_numpy()
+        of_text = [np.bincount(places[values == x], minlength=len(block.sizes)) for x in (1, 0)]
+        of_word = [np.bincount(block.word, np.repeat(x, block.sizes) * block.n, len(block.spelled)) for x in of_text]
+        grams, sizes = _block_grams(block)
+        met, place = np.unique(grams, return_inverse=True)
+        counts = [np.bincount(place, np.repeat(x, sizes), len(met)).astype(np.int64) for x in of_word]
+        some = counts[0] + counts[1] > 0
+        return pa.table({"gram": met[some], "toxic": counts[0][some], "ordinary": counts[1][some]})
+
+    asked = blocks.select("block", F.posexplode("ids").alias("place", "key"))
+    known = labels.select(F.col("doc_id").alias("key"), F.col("toxic").alias("value"))
+    seen = _with_found(blocks.select("block", "packed"), asked, known, count, "gram long, toxic long, ordinary long")
     return seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _shared(grams: np.ndarray) -> np.ndarray:
-    """Probability of each gram's last byte after all but its first, from both classes' grams together.
+def _last_bytes(column: str, n: int) -> Column:
+    return F.col(column).bitwiseAND(F.lit((1 << 8 * n) - 1))
+
+
+def _shared(grams: DataFrame) -> DataFrame:
+    """``ending, shared``: probability of a sequence's last byte after all but its first, from both classes.
 
     Starts from equal chances and takes in one more byte of context at a time. What counts is in how
     many longer sequences a sequence was met, not how often; the discount goes to the shorter context.
     """
-    likely = np.full(len(grams), 1 / 256)
-    for size in range(1, _CONTEXT + 1):
-        ending, longer = (grams & np.uint64((1 << 8 * n) - 1) for n in (size, size + 1))
-        endings, of = np.unique(ending, return_inverse=True)
-        met = np.bincount(of[np.unique(longer, return_index=True)[1]], minlength=len(endings))
-        _, context = np.unique(endings >> np.uint64(8), return_inverse=True)
-        total, kinds = np.bincount(context, met), np.bincount(context)
-        own = np.maximum(met - _DISCOUNT, 0) / total[context]
-        likely = own[of] + (_DISCOUNT * kinds / total)[context][of] * likely
-    return likely
-
-
-def _smoothed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Evidence of each gram, the contexts, and their backoff evidence; ``counts`` has a row per class."""
-    contexts, of = np.unique(grams >> np.uint64(8), return_inverse=True)
-    shared = _shared(grams)
-    likely, left = [], []
-    for n in counts.astype(float):
-        total = np.bincount(of, n, len(contexts))
-        kinds = np.bincount(of, n > 0, len(contexts))
-        spare = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        likely.append(np.maximum(n - _DISCOUNT, 0) / np.maximum(total, 1)[of] + spare[of] * shared)
-        left.append(spare)
-    return np.log(likely[0] / likely[1]), contexts, np.log(left[0] / left[1])
+    endings, longer = [], grams.select(F.col("gram").alias("ending"))
+    for size in range(_CONTEXT, 0, -1):
+        longer = longer.groupBy(_last_bytes("ending", size).alias("ending")).agg(F.count(F.lit(1)).alias("met")).checkpoint()
+        endings.append(longer)
+    likely = grams.sparkSession.sql("select 0L as shorter, 1 / 256d as shared")
+    for size, level in enumerate(reversed(endings)):
+        context = Window.partitionBy(F.shiftright("ending", 8))  # at most 256 rows, one per next byte
+        total, kinds = F.sum("met").over(context), F.count(F.lit(1)).over(context)
+        level = level.select(
+            "ending", _last_bytes("ending", size).alias("shorter"),
+            (F.greatest(F.col("met") - _DISCOUNT, F.lit(0.0)) / total).alias("own"), (_DISCOUNT * kinds / total).alias("spare"),
+        )
+        level = level.join(likely.hint("merge"), "shorter").select("ending", (F.col("own") + F.col("spare") * F.col("shared")).alias("shared"))
+        likely = level.withColumnRenamed("ending", "shorter")
+    return level
+
+
+def _evidence(grams: DataFrame) -> DataFrame:
+    """``key, value``: the evidence of each sequence, and under ``-1 - context`` that of bytes a context was never seen with."""
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    likely, spare = [], []
+    for c in ("toxic", "ordinary"):
+        total, kinds = F.sum(c).over(context), F.count_if(F.col(c) > 0).over(context)
+        spare.append(F.when(total > 0, _DISCOUNT * kinds / total).otherwise(1.0).alias(f"spare_{c}"))
+        likely.append((F.greatest(F.col(c) - _DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1))).alias(f"own_{c}"))
+    rows = grams.select("gram", _last_bytes("gram", _CONTEXT).alias("ending"), *likely, *spare).join(_shared(grams).hint("merge"), "ending")
+    toxic, ordinary = (F.col(f"own_{c}") + F.col(f"spare_{c}") * F.col("shared") for c in ("toxic", "ordinary"))
+    backoff = F.ln(F.col("spare_toxic") / F.col("spare_ordinary"))
+    rows = rows.select("gram", F.ln(toxic / ordinary).alias("value"), backoff.alias("backoff")).checkpoint()
+    contexts = rows.groupBy((-1 - F.shiftright("gram", 8)).alias("key")).agg(F.max("backoff").alias("value"))
+    return rows.select(F.col("gram").alias("key"), "value").union(contexts).checkpoint()
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the ``wanted`` among the sorted ``keys``, and which of them are there."""
+    if len(keys) == 0:
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return values[at], keys[at] == wanted
 
 
-def features(model: Model, texts: pa.Array) -> np.ndarray:
-    """Per text: its most telling word, the mean of its three most telling, the average over all words."""
-    words = split_words(texts, lower=True)
-    out = np.zeros((len(texts), 3))
-    if len(words.hash) == 0 or len(model.grams) == 0:
-        return out
-    _, which, word = np.unique(words.hash, return_index=True, return_inverse=True)
-    grams, begins = _word_grams(words, which)
-    found, known = _lookup(model.grams, model.evidence, grams)
-    backed, seen = _lookup(model.contexts, model.backoff, grams >> np.uint64(8))
-    evidence = np.where(known, found, np.where(seen, backed, 0.0))
-    scores = (np.add.reduceat(evidence, begins) / np.diff([*begins, len(grams)]))[word]
-    sizes = np.diff(words.first)
+def features(sizes: np.ndarray, scores: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Per text: its most telling word, the mean of its three most telling, the average over all words.
+
+    ``sizes`` has each text's number of distinct words, ``scores`` and ``n`` their scores and counts.
+    """
+    out = np.zeros((len(sizes), 3))
     text = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((-scores, text))
-    rank = np.arange(len(order)) - words.first[text]
-    best = order[rank < _TOP]
-    top = np.bincount(text[best], scores[best], len(sizes))
+    times = np.minimum(n, _TOP)
+    repeated, of = np.repeat(scores, times), np.repeat(text, times)
+    order = np.lexsort((-repeated, of))
+    first = np.searchsorted(of, np.arange(len(sizes)))
+    best = order[np.arange(len(order)) - first[of] < _TOP]
     some = sizes > 0
-    out[some, 0] = scores[order[words.first[:-1][some]]]
-    out[some, 1] = top[some] / _TOP
-    out[some, 2] = np.bincount(text, scores, len(sizes))[some] / sizes[some]
+    out[some, 0] = repeated[order[first[some]]]
+    out[:, 1] = np.bincount(of[best], repeated[best], len(sizes)) / _TOP
+    out[some, 2] = (np.bincount(text, scores * n, len(sizes)) / np.maximum(np.bincount(text, n, len(sizes)), 1))[some]
     return out
 
 
+def _measured(blocks: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``doc_id`` and the features of every text."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch.column("block"), batch.column("packed"), strict=True):
+                grams = np.unique(_block_grams(_unpack(packed.as_py()))[0])
+                keys = np.concatenate([grams, np.unique(-1 - (grams >> 8))])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number.as_py())), pa.array(keys)], ["block", "key"])
+
+    def measure(blocks: pa.Table, found: pa.Table) -> pa.Table:
+        block = _unpack(blocks["packed"][0].as_py())
+        keys, values = found["key"].to_numpy(), found["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        grams, sizes = _block_grams(block)
+        own, known = _lookup(keys, values, grams)
+        backed, seen = _lookup(keys, values, -1 - (grams >> 8))
+        told = np.where(known, own, np.where(seen, backed, 0.0))
+        scores = np.add.reduceat(told, np.cumsum(sizes) - sizes) / sizes if len(sizes) else np.zeros(0)
+        measured = features(block.sizes, scores[block.word], block.n)
+        return pa.table([blocks["ids"].combine_chunks().flatten(), *map(pa.array, measured.T.copy())], ["doc_id", *_FEATURES])
+
+    asked = blocks.select("block", "packed").mapInArrow(ask, "block long, key long")
+    return _with_found(blocks, asked, evidence, measure, "doc_id long, top double, top_mean double, mean double")
+
+
 def _probability(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values @ weights[:-1] + weights[-1], -30, 30)))
 
@@ -157,18 +261,28 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _with_features(rows: DataFrame, model: Model, kept: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+def _fit(blocks: DataFrame, labels: DataFrame, per_class: int) -> tuple[Model, DataFrame]:
+    """The model and the features of all texts in ``blocks``."""
+    draw = F.xxhash64("doc_id", F.lit("weights"))
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    drawn = known.where(F.pmod(draw, F.lit(4)) == 0)
+    parts = [drawn.where(F.col("toxic") == x).orderBy(draw, "doc_id").limit(per_class) for x in (0, 1)]
+    held_back = F.broadcast(parts[0].union(parts[1]))
+    grams = _gram_counts(blocks, known.join(held_back.select("doc_id"), "doc_id", "left_anti")).checkpoint()
+    evidence = _evidence(grams)
+    measured = stored(_measured(blocks, evidence), scratch_path(blocks.sparkSession, "text-features"))
+    weights = np.zeros(len(_FEATURES) + 1)
+    if all(grams.agg(F.sum("toxic"), F.sum("ordinary")).first()):
+        table = measured.join(held_back, "doc_id").toArrow()
+        values = np.column_stack([table[c].to_numpy() for c in _FEATURES])
+        weights = _logistic(values, table["toxic"].to_numpy().astype(float))
+    return Model(evidence, weights), measured
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = features(shared.value, batch.column("text"))
-            p = _probability(shared.value.weights, found)
-            columns = [batch.column(kept), *map(pa.array, found.T.copy()), pa.array(p)]
-            yield pa.RecordBatch.from_arrays(columns, [kept, "top", "top_mean", "mean", "score"])
 
-    schema = f"{kept} long, top double, top_mean double, mean double, score double"
-    return rows.select(F.col(kept).cast("long").alias(kept), "text").mapInArrow(measure, schema)
+def _scored(measured: DataFrame, weights: np.ndarray) -> DataFrame:
+    terms = [F.col(c) * float(w) for c, w in zip(_FEATURES, weights[:-1], strict=True)]
+    odds = sum(terms, F.lit(float(weights[-1])))
+    return measured.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
@@ -178,31 +292,19 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model
     the counts. They are drawn by a hash of the id. Without any labelled document of one kind the
     model knows nothing and every text scores 0.5.
     """
-    draw = F.xxhash64("doc_id", F.lit("weights"))
-    known = labels.select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    drawn = known.where(F.pmod(draw, F.lit(4)) == 0)
-    parts = [drawn.where(F.col("toxic") == x).orderBy(draw, "doc_id").limit(per_class) for x in (0, 1)]
-    held_back = F.broadcast(parts[0].union(parts[1]))
-    texts = docs.select("doc_id", "text")
-    counted = texts.join(known.join(held_back.select("doc_id"), "doc_id", "left_anti"), "doc_id")
-    most = _gram_counts(counted).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MOST_GRAMS)
-    table = most.toArrow()
-    nothing = Model(*[np.zeros(0, np.uint64), np.zeros(0)] * 2, np.zeros(4))
-    counts = np.stack([table[c].to_numpy() for c in ("toxic", "ordinary")])
-    if not counts.sum(axis=1).all():
-        return nothing
-    grams = table["gram"].to_numpy().astype(np.uint64)
-    order = np.argsort(grams)
-    model = Model(grams[order], *_smoothed(grams[order], counts[:, order]), np.zeros(4))
-    measured = _with_features(texts.join(held_back, "doc_id"), model, "toxic").toArrow()
-    values = np.column_stack([measured[c].to_numpy() for c in ("top", "top_mean", "mean")])
-    return model._replace(weights=_logistic(values, measured["toxic"].to_numpy().astype(float)))
+    return _fit(_text_blocks(docs), labels, per_class)[0]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score``: 0 to 1, higher where a text is likelier toxic. Null and empty texts have no
     telling words; repeated rows score alike."""
-    return _with_features(docs, model, "doc_id").select("doc_id", "score")
+    return _scored(_measured(_text_blocks(docs), model.evidence), model.weights)
+
+
+def fit_and_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The scores of ``docs`` by a model fitted on those that ``labels`` names; reads the texts once."""
+    model, measured = _fit(_text_blocks(docs), labels, PER_CLASS)
+    return _scored(measured, model.weights)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -214,7 +316,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score and decision for every document."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
     labels = spark.read.parquet(f"{base}/labels.parquet").where(~held_out())
-    scored = score(docs, fit(docs, labels))
+    scored = fit_and_score(docs, labels)
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

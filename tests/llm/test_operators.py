@@ -290,6 +290,19 @@ def test_toxicity_on_documents_not_learned_from(spark):
     assert len(right) == 300 and np.mean(right) > 0.98
 
 
+def test_rare_toxic_words_count_beside_many_ordinary_ones(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghijklmnopqrst", k=8)) for _ in range(300_040)]  # invented words
+    ordinary, rude = words[40:], words[:40]
+    texts = [(" ".join(ordinary[i : i + 400]), 0) for i in range(0, 300_000, 400)] * 4
+    texts += [(" ".join([*draw.choices(ordinary, k=20), rude[i % 40]]), 1) for i in range(120)]
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"), 50)
+    new = [(i, " ".join([*ordinary[i * 20 : i * 20 + 20], *rude[i : i + i % 2]])) for i in range(40)]
+    found = toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in found) >= 38
+
+
 def test_assembled_columns_match_joined_strings():
     column = pa.array(["", "ab", "é" * 40_000, "x"])
     joined, begins = chat.assemble([b"<", column, b"|", column])
