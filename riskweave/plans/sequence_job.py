@@ -88,7 +88,7 @@ def sequence_classifier(n: int = 3, seed: int = SPLIT_SEED) -> TrainValidationSp
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
         trainRatio=0.75,
         seed=seed,
-        parallelism=len(REGULARISATIONS),
+        parallelism=1,  # threads of one fit would share, and overwrite, the job properties of the session
     )
 
 
