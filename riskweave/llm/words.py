@@ -71,7 +71,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     data, text_start = text_bytes(texts)
     if lower:
         data = TO_LOWER[data]
-    inside = ~IS_BLANK[data]
+    return find_runs(data, text_start, ~IS_BLANK[data])
+
+
+def find_runs(data: np.ndarray, text_start: np.ndarray, inside: np.ndarray) -> Words:
+    """The longest runs of bytes that are ``inside``, each within one text."""
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
