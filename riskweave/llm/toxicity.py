@@ -9,8 +9,9 @@ documents that the counts didn't use.
 
 The counts come from all labelled documents but those that the regression is fitted on, at most
 ``PER_CLASS`` of each label. The models are Spark tables that hold every byte sequence met. Texts are
-read once, into packed blocks of word counts. Labels and the evidence of the byte sequences that occur
-in a block are joined to it, so a common sequence is looked up once per block and no text is shuffled.
+read once, into packed blocks of word counts, to which the labels are joined. A finished model of at
+most ``SHARED_KEYS`` sequences goes to every worker as two sorted arrays. A larger one stays a table,
+from which each block gets the evidence of the sequences that occur in it. Scores are the same.
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ from riskweave.llm.words import Words, slices, split_words, text_bytes
 from riskweave.session import scratch_path, stored
 
 PER_CLASS = 2_500
+SHARED_KEYS = 8_000_000  # of 16 bytes each
 TOXIC_FROM = 0.7
 RIDGE = 0.01
 _CONTEXT = 5
 _DISCOUNT = 0.75
 _EDGE = 0x20
-_BLOCK = 16 << 20  # bytes of text
+_BLOCK = 8 << 20  # bytes of text
 _TOP = 3  # most telling words that are averaged
 _FEATURES = ["top", "top_mean", "mean"]
 
@@ -219,8 +221,35 @@ def features(sizes: np.ndarray, scores: np.ndarray, n: np.ndarray) -> np.ndarray
     return out
 
 
+def _measured_block(block: Block, ids: pa.Array, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """``doc_id`` and the features of a block's texts, given the evidence ``values`` of the sorted ``keys``."""
+    grams, sizes = _block_grams(block)
+    own, known = _lookup(keys, values, grams)
+    backed, seen = _lookup(keys, values, -1 - (grams >> 8))
+    told = np.where(known, own, np.where(seen, backed, 0.0))
+    scores = np.add.reduceat(told, np.cumsum(sizes) - sizes) / sizes if len(sizes) else np.zeros(0)
+    measured = features(block.sizes, scores[block.word], block.n)
+    return pa.RecordBatch.from_arrays([ids, *map(pa.array, measured.T.copy())], ["doc_id", *_FEATURES])
+
+
+def _sorted_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = table["key"].to_numpy(), table["value"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _measured(blocks: DataFrame, evidence: DataFrame) -> DataFrame:
     """``doc_id`` and the features of every text."""
+    schema = "doc_id long, top double, top_mean double, mean double"
+    if evidence.count() <= SHARED_KEYS:
+        model = blocks.sparkSession.sparkContext.broadcast(_sorted_arrays(evidence.toArrow()))
+
+        def measure_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for ids, packed in zip(batch.column("ids"), batch.column("packed"), strict=True):
+                    yield _measured_block(_unpack(packed.as_py()), ids.values, *model.value)
+
+        return blocks.select("ids", "packed").mapInArrow(measure_here, schema)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,20 +259,11 @@ def _measured(blocks: DataFrame, evidence: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number.as_py())), pa.array(keys)], ["block", "key"])
 
     def measure(blocks: pa.Table, found: pa.Table) -> pa.Table:
-        block = _unpack(blocks["packed"][0].as_py())
-        keys, values = found["key"].to_numpy(), found["value"].to_numpy()
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
-        grams, sizes = _block_grams(block)
-        own, known = _lookup(keys, values, grams)
-        backed, seen = _lookup(keys, values, -1 - (grams >> 8))
-        told = np.where(known, own, np.where(seen, backed, 0.0))
-        scores = np.add.reduceat(told, np.cumsum(sizes) - sizes) / sizes if len(sizes) else np.zeros(0)
-        measured = features(block.sizes, scores[block.word], block.n)
-        return pa.table([blocks["ids"].combine_chunks().flatten(), *map(pa.array, measured.T.copy())], ["doc_id", *_FEATURES])
+        block, ids = _unpack(blocks["packed"][0].as_py()), blocks["ids"].combine_chunks().flatten()
+        return pa.Table.from_batches([_measured_block(block, ids, *_sorted_arrays(found))])
 
     asked = blocks.select("block", "packed").mapInArrow(ask, "block long, key long")
-    return _with_found(blocks, asked, evidence, measure, "doc_id long, top double, top_mean double, mean double")
+    return _with_found(blocks, asked, evidence, measure, schema)
 
 
 def _probability(weights: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -307,3 +307,14 @@ def test_assembled_columns_match_joined_strings():
     column = pa.array(["", "ab", "é" * 40_000, "x"])
     joined, begins = chat.assemble([b"<", column, b"|", column])
     assert joined.to_pylist() == [f"<{x}|{x}" for x in column.to_pylist()] and begins[1].tolist() == [1] * 4
+
+
+def test_toxicity_scores_do_not_depend_on_where_the_model_is_kept(spark, monkeypatch):
+    texts = [f"you are {w} and {w}ly so {i}" for i in range(60) for w in ("kind", "vile", "grübelnd")]
+    table = spark.createDataFrame([(i, x, int("vile" in x)) for i, x in enumerate(texts)], "doc_id long, text string, toxic int")
+    shared = {r["doc_id"]: r["score"] for r in toxicity.fit_and_score(table, table).collect()}
+    monkeypatch.setattr(toxicity, "SHARED_KEYS", 0)
+    joined = {r["doc_id"]: r["score"] for r in toxicity.fit_and_score(table, table).collect()}
+    assert len(shared) == len(texts)
+    assert joined == pytest.approx(shared, abs=1e-12)
+    assert min(shared[i] for i, x in enumerate(texts) if "vile" in x) > max(shared[i] for i, x in enumerate(texts) if "vile" not in x)
