@@ -33,7 +33,7 @@ from riskweave.llm.cache import Cache
 from riskweave.llm.tokens import vocabulary_path
 from riskweave.llm.words import slices
 
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 48 << 20
 _WINDOW = 16  # bytes that decide on a cut
 _CHUNK_BITS = 9  # a cut in every 512 places on average
 _CLOSEST = 64  # bytes from one possible cut to the next; keeps runs of one character whole
@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             ids = encoder.encode([x or "" for x in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -190,7 +190,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _encoder(vocabulary.value).library
         names = pa.array([f"{library.id_to_token(i)} " for i in range(library.get_vocab_size())], pa.large_string())
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", 1 << 20):
             ids = batch.column("ids").fill_null(b"").cast(pa.large_binary())
             edges = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1] // 4
             joined = b"".join(ids.to_pylist())
