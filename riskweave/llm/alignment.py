@@ -182,11 +182,17 @@ class Aligner:
         if not self.known:
             self.unlike.clear()
         parts = [_PARTS.findall(f" {x}") if x else [] for x in texts]
-        new = [x for x in dict.fromkeys(x for p in parts for x in p) if x not in self.known]
-        whole = [x for x in new if not x[-1].isspace()]
-        for some in ([whole] if whole else []) + [[x] for x in new if x[-1].isspace()]:
+        known = [list(map(self.known.get, p)) for p in parts]
+        gaps = [i for i, found in enumerate(known) if None in found]
+        new = {x for i in gaps for x, found in zip(parts[i], known[i], strict=True) if found is None}
+        ends = {x for x in new if x[-1].isspace()}
+        for some in ([[*(new - ends)]] if new - ends else []) + [[x] for x in ends]:
             self._learn(some)
-        return [list(map(self.known.__getitem__, p)) if self.unlike.isdisjoint(p) else [] for p in parts]
+        for i in gaps:
+            known[i] = list(map(self.known.__getitem__, parts[i]))
+        if self.unlike:
+            return [found if self.unlike.isdisjoint(p) else [] for p, found in zip(parts, known, strict=True)]
+        return known
 
 
 @lru_cache(1)
