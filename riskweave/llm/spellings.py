@@ -26,7 +26,7 @@ LEAST_COUNT = 5
 RATIO = 5  # how many times commoner a word's form has to be
 _ANCHOR = 3  # letters that both words of a pair have at one end: half of the shortest word
 _BLOCK = 100_000  # words that are indexed together
-_TOGETHER = 20_000  # searches that run side by side
+_TOGETHER = 5_000  # searches that run side by side
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[ord("a") : ord("z") + 1] = True
 _ACCENTED = 0xC3  # first byte of the characters U+00C0 to U+00FF
@@ -46,7 +46,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word, n``: the letter runs of all whole texts that have at least six letters and occur at least five times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             runs = letter_runs(batch.column("text"))
             _, which, n = np.unique(runs.hash, return_index=True, return_counts=True)
             data = runs.data.tobytes()
