@@ -15,13 +15,14 @@ from riskweave.operators import assemble as asm
 from riskweave.operators import features as fe
 from riskweave.operators import images as im
 from riskweave.operators import sequences as sq
+from riskweave.operators import sweep
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
 from riskweave.plans import drift, image_job, model_selection, models, risk_job, sequence_job
 from riskweave.session import scratch_path
 from riskweave.sources import images as img_src
 from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
-from riskweave.sources.risk_tables import RiskInputs
+from riskweave.sources.risk_tables import RiskInputs, is_valid
 
 LABEL_SPLIT_SEED = 7
 
@@ -52,6 +53,12 @@ def bank_features(spark: SparkSession, base: str) -> DataFrame:
     return fe.bank_features(inp.valid("bank_detail"), inp.cutoffs)
 
 
+def bank_feature_history(spark: SparkSession, base: str) -> DataFrame:
+    """Bank block of every user after each change, pooled account included, with its period of validity."""
+    pooled = _table(spark, base, "pooled_bank_detail")
+    return sweep.bank_feature_history(pooled.where(is_valid("bank_detail")))
+
+
 def bill_counts(spark: SparkSession, base: str) -> DataFrame:
     inp = _inputs(spark, base)
     return fe.bill_counts(inp.valid("bill_detail"), inp.cutoffs)

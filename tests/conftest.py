@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "bill_detail",
     "listing_lines",
     "image_files",
+    "pooled_bank_detail",
 )
 
 
