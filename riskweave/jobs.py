@@ -14,12 +14,13 @@ from riskweave.functions.arrays import pad_ids, top_class
 from riskweave.operators import assemble as asm
 from riskweave.operators import features as fe
 from riskweave.operators import images as im
+from riskweave.operators import paths, periods
 from riskweave.operators import sequences as sq
 from riskweave.operators import sweep
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
 from riskweave.plans import drift, image_job, model_selection, models, risk_job, sequence_job
-from riskweave.session import scratch_path
+from riskweave.session import scratch_path, stored
 from riskweave.sources import images as img_src
 from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
 from riskweave.sources.risk_tables import RiskInputs, is_valid
@@ -72,6 +73,29 @@ def bill_features(spark: SparkSession, base: str) -> DataFrame:
     return block.select("user_id", "loan_ts", local.alias("entries"))
 
 
+def bank_relations_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Bills and distinct banks of each user over the trailing year, from monthly summaries that are stored first."""
+    months = periods.monthly_banks(_inputs(spark, base).valid("bill_detail"))
+    return periods.bank_relations(stored(months, scratch_path(spark, "monthly-banks")))
+
+
+def frequent_behaviors_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Most frequent browsing codes of every 30 days, from daily sketches that are stored first."""
+    days = periods.daily_codes(_inputs(spark, base).valid("browse_history"))
+    return periods.frequent_codes(stored(days, scratch_path(spark, "daily-codes")))
+
+
+def overdue_behavior_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered pairs of browsing behaviours with the users who took them and went overdue."""
+    inp = _inputs(spark, base)
+    return paths.overdue_paths(inp.valid("browse_history"), inp.labels)
+
+
+def similar_behaviors(spark: SparkSession, base: str) -> DataFrame:
+    """How alike the surroundings of every two browsing behaviours are."""
+    return paths.similar_behaviors(_inputs(spark, base).valid("browse_history"))
+
+
 def browse_histogram(spark: SparkSession, base: str) -> DataFrame:
     inp = _inputs(spark, base)
     return fe.browse_histogram(inp.valid("browse_history"), inp.cutoffs)
