@@ -19,7 +19,7 @@ from riskweave.operators import sequences as sq
 from riskweave.operators import sweep
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
-from riskweave.plans import drift, image_job, model_selection, models, risk_job, sequence_job
+from riskweave.plans import calibration, drift, feature_signal, image_job, model_selection, models, risk_job, sequence_job
 from riskweave.session import scratch_path, stored
 from riskweave.sources import images as img_src
 from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
@@ -235,6 +235,18 @@ def risk_backtest(spark: SparkSession, base: str) -> DataFrame:
     return model_selection.backtest(rows, scratch_path(spark, "backtest-model"))
 
 
+def calibrated_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Overdue probabilities of all applicants without a label, calibrated on labelled loans kept out of training."""
+    rows = stored(risk_job.feature_rows(spark, base), scratch_path(spark, "risk-features"))
+    return calibration.calibrated_scores(rows, _inputs(spark, base).labels, scratch_path(spark, "calibrated-scores"), LABEL_SPLIT_SEED)
+
+
+def feature_overdue_signal(spark: SparkSession, base: str) -> DataFrame:
+    """Area under the ROC curve of every feature and browsing slot on its own."""
+    rows = risk_job.labelled_rows(risk_job.feature_rows(spark, base, with_browse=True), _inputs(spark, base).labels)
+    return feature_signal.overdue_signal(stored(rows, scratch_path(spark, "signal-features")))
+
+
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     train = _training_lines(spark, base, "roundtrip-train")
     return models.roundtrip_scores(spark, train.rows, train.lines_path, scratch_path(spark, "roundtrip-model"))
@@ -406,6 +418,11 @@ def join_image_labels(spark: SparkSession, base: str) -> DataFrame:
     return image_job.labelled_images(_table(spark, base, "listing_lines"), _table(spark, base, "image_files"))
 
 
+def images_to_recrawl(spark: SparkSession, base: str) -> DataFrame:
+    """Listed images whose file is missing or unreadable, with their sales."""
+    return image_job.images_to_recrawl(_table(spark, base, "listing_lines"), _table(spark, base, "image_files"))
+
+
 def one_hot_labels(spark: SparkSession, base: str) -> DataFrame:
     from riskweave.functions.arrays import one_hot
 

@@ -49,6 +49,22 @@ def labelled_images(listing_lines: DataFrame, image_files: DataFrame) -> DataFra
     return resize_images(scan_images(files, ("sales_class",)), keep=("sales_class",))
 
 
+def images_to_recrawl(listing_lines: DataFrame, image_files: DataFrame) -> DataFrame:
+    """(image_name, view_sales, reason) of listed images without a decodable file.
+
+    The reason is 'missing' where no file has the name and 'unreadable' where none of them decodes.
+    Only files that a listing names are decoded.
+    """
+    listed = dedupe_listing_labels(scan_listing_json(listing_lines))
+    files = image_files.select(file_name("path").alias("image_name"), "content").join(listed.select("image_name"), "image_name")
+    decoded = files.select("image_name", decode_image("content").alias("img"))
+    readable = decoded.groupBy("image_name").agg(F.max(F.col("img.pixels").isNotNull()).alias("readable"))
+    reason = F.when(F.col("readable").isNull(), "missing").otherwise("unreadable")
+    return listed.join(readable, "image_name", "left").where("readable is null or not readable").select(
+        "image_name", "view_sales", reason.alias("reason")
+    )
+
+
 def scan_image_folders(image_files: DataFrame, output: str) -> DataFrame:
     """Every decodable file's size and its pixels at 32 by 32.
 
