@@ -1,7 +1,9 @@
 """Prepares a corpus for training: from raw documents to packed token sequences.
 
 Each stage takes all documents that the one before it kept. Its result is written as Parquet and
-read again, so a stage starts from a table and not from the plans before it.
+read again, so a stage starts from a table and not from the plans before it. Documents without an id
+can't be named by a verdict, so no stage drops them. Null texts count as empty, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,16 +31,23 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one of equal rows."""
     repeated = near_duplicates.find_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*COLUMNS)
+    kept = docs.join(repeated, "doc_id", "left_anti").select(*COLUMNS)
+    twice = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return kept if twice.isEmpty() else kept.dropDuplicates()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without passages that an earlier one has; those left without words go."""
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
+    """All documents, without passages that an earlier one has; those left without words go.
+
+    Documents without an id have no place in that order and stay as they are.
+    """
+    known = docs.where("doc_id is not null")
+    cut = repeated_passages.remove_repeated_passages(known).where("n_removed < n_words or n_words = 0")
     texts = cut.select("doc_id", "text", F.length("text").alias("n_chars"))
-    return docs.select("doc_id", "lang", "source").join(texts, "doc_id").select(*COLUMNS)
+    about = known.groupBy("doc_id").agg(F.any_value("lang").alias("lang"), F.any_value("source").alias("source"))
+    return texts.join(about, "doc_id").select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
