@@ -34,7 +34,7 @@ RIDGE = 0.01
 _CONTEXT = 5
 _DISCOUNT = 0.75
 _EDGE = 0x20
-_BLOCK = 8 << 20  # bytes of text
+_BLOCK = 12 << 20  # bytes of text
 _TOP = 3  # most telling words that are averaged
 _FEATURES = ["top", "top_mean", "mean"]
 
