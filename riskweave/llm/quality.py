@@ -6,6 +6,9 @@ documents can't distort: from two starts, each step keeps the documents nearest
 estimate and estimates anew, and the start that ends with the smaller determinant wins. Documents
 whose Mahalanobis distance is far beyond what their group shows are rejected.
 
+Small groups say little about themselves, so each group's estimate is blended with its language's and
+that with the one over all documents, weighted by their sizes.
+
 All steps are SQL expressions and grouped sums. Texts are read once; the rounds run on the
 statistics, a few numbers per document.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.operators.cutoff import salted_join
 from riskweave.session import checkpoint_root
 
 #: Statistics that are compared, with the smallest spread that each is taken to have, so that
@@ -22,7 +26,8 @@ from riskweave.session import checkpoint_root
 STATISTICS = {"size": 0.5, "word_length": 0.08, "symbols": 0.02, "repeats": 0.05}
 CORE = 0.75  # share of a group's documents that its estimate rests on
 STEPS = 3
-LEAST_GROUP = 100  # smaller groups are judged by the estimate over all documents
+PRIOR = 50  # the wider estimate counts as much as this many documents of the group
+MOST_SHARED = 20_000  # groups whose values, some 500 bytes each, are sent to every executor
 CUTOFF = 60.0  # squared distance; a normal document of 4 statistics has 4 on average, 18 once in 1,000
 
 _BLANKS = " \t\n\x0b\f\r"
@@ -73,101 +78,111 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def _cholesky(covariance: dict[tuple[int, int], Column]) -> dict[str, Column]:
-    """The lower triangle ``l_i_j`` of the covariance's Cholesky factor, and the log determinant."""
-    factor: dict[tuple[int, int], Column] = {}
-    n = len(STATISTICS)
-    for i in range(n):
-        for j in range(i + 1):
-            rest = covariance[i, j]
-            for k in range(j):
-                rest = rest - factor[i, k] * factor[j, k]
-            factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / factor[j, j]
-    out = {f"l_{i}_{j}": c for (i, j), c in factor.items()}
-    return out | {"log_det": sum((F.log(factor[i, i]) for i in range(1, n)), F.log(factor[0, 0])) * 2}
-
-
-def _distance() -> Column:
-    """Squared Mahalanobis distance of the row's statistics from the estimate joined to it."""
-    solved: list[Column] = []
-    for i, name in enumerate(STATISTICS):
-        rest = F.col(name) - F.col(f"m_{i}")
-        for k in range(i):
-            rest = rest - F.col(f"l_{i}_{k}") * solved[k]
-        solved.append(rest / F.col(f"l_{i}_{i}"))
-    return sum((y * y for y in solved[1:]), solved[0] * solved[0])
-
-
-def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean and Cholesky factor of the statistics of each group."""
-    names, floors = list(STATISTICS), list(STATISTICS.values())
-    sums = [F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)]
-    sums += [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    found = rows.groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("n_core"))
-    # The core's spread is smaller than that of all documents; the floors keep every matrix invertible.
-    covariance = {
-        (i, j): F.col(f"c_{i}_{j}") / CORE + (floors[i] ** 2 if i == j else 0.0)
-        for i in range(len(names)) for j in range(i + 1)
-    }
-    return found.select(*keys, *(f"m_{i}" for i in range(len(names))), *(c.alias(k) for k, c in _cholesky(covariance).items()))
-
-
-def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The minimum covariance determinant estimate of the statistics of each group of ``keys``."""
-    names = list(STATISTICS)
-    middle = rows.groupBy(*keys).agg(
-        *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{x}") for x in names)
-    )
-    spread = [F.greatest((F.col(f"q_{x}")[2] - F.col(f"q_{x}")[0]) / 1.35, F.lit(low)) for x, low in STATISTICS.items()]
-    away = [F.abs(F.col(x) - F.col(f"q_{x}")[1]) / s for x, s in zip(names, spread, strict=True)]
+_NAMES = list(STATISTICS)
+_PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
+_MOMENTS = [f"m_{i}" for i in range(len(_NAMES))] + [f"c_{i}_{j}" for i, j in _PAIRS]
+
+
+def _factor(start: str = "") -> list[str]:
+    """Select items for the Cholesky factor ``l_i_j`` of the covariance ``c_i_j``; later ones use earlier ones."""
+    items = []
+    for i, j in _PAIRS:
+        rest = f"c_{i}_{j}{start}" + "".join(f" - l_{i}_{k}{start} * l_{j}_{k}{start}" for k in range(j))
+        value = f"sqrt(greatest({rest}, 1e-12D))" if i == j else f"({rest}) / l_{j}_{j}{start}"
+        items.append(f"{value} AS l_{i}_{j}{start}")
+    return items
+
+
+def _distance(start: str = "") -> str:
+    """Squared Mahalanobis distance of a row's statistics from the mean and factor joined to it."""
+    solved: list[str] = []
+    for i, name in enumerate(_NAMES):
+        known = "".join(f" - l_{i}_{k}{start} * {y}" for k, y in enumerate(solved))
+        solved.append(f"(({name} - m_{i}{start}{known}) / l_{i}_{i}{start})")
+    return " + ".join(f"{y} * {y}" for y in solved)
+
+
+def _rejoin(rows: DataFrame, groups: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """Gives each row the values of its ``peers``; rows of a large group stay spread over many tasks."""
+    if few:
+        return rows.join(F.broadcast(groups), "peers", how)
+    return salted_join(rows, groups, "peers", how, max_broadcast_bytes=-1)
+
+
+def _core_moments(near: DataFrame) -> DataFrame:
+    """Mean, covariance and factor of each group's rows within ``edge``, for both starts."""
+    sums, moments, factors = [], [], []
+    for s, start in enumerate(("_a", "_b")):
+        inside = f"FILTER (WHERE d{start} <= edge[{s}])"
+        sums += [f"avg({x}) {inside} AS m_{i}{start}" for i, x in enumerate(_NAMES)]
+        sums += [f"avg({_NAMES[i]} * {_NAMES[j]}) {inside} AS p_{i}_{j}{start}" for i, j in _PAIRS]
+        # The core's spread is smaller than that of all documents; the floors keep every matrix invertible.
+        floors = {(i, i): low**2 for i, low in enumerate(STATISTICS.values())}
+        moments += [f"m_{i}{start}" for i in range(len(_NAMES))] + [
+            f"(p_{i}_{j}{start} - m_{i}{start} * m_{j}{start}) / {CORE}D + {floors.get((i, j), 0.0)}D AS c_{i}_{j}{start}"
+            for i, j in _PAIRS
+        ]
+        factors += _factor(start)
+    summed = near.sparkSession.sql(f"SELECT peers, {', '.join(sums)} FROM {{near}} GROUP BY peers", near=near)
+    return summed.selectExpr("peers", *moments).selectExpr("*", *factors)
+
+
+def robust_estimates(rows: DataFrame, few: bool) -> DataFrame:
+    """``peers``, its number of rows ``n``, and the minimum covariance determinant estimate of its statistics."""
+    quartiles = [F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{x}") for x in _NAMES]
+    middle = rows.groupBy("peers").agg(F.count(F.lit(1)).alias("n"), *quartiles).checkpoint()
+    away = [f"abs({x} - q_{x}[1]) / greatest((q_{x}[2] - q_{x}[0]) / 1.35D, {low}D)" for x, low in STATISTICS.items()]
     # Two starts: nearest by the sum of squares, and nearest in the statistic that is farthest off.
-    starts = F.array(
-        F.struct(F.lit(0).alias("start"), sum((a * a for a in away[1:]), away[0] * away[0]).alias("d")),
-        F.struct(F.lit(1).alias("start"), F.greatest(*away).alias("d")),
-    )
-    by = [*keys, "start"]
-    near = _rejoin(rows, middle, keys).select(*keys, *names, F.inline(starts))
+    starts = [f"{' + '.join(f'{a} * {a}' for a in away)} AS d_a", f"greatest({', '.join(away)}) AS d_b"]
+    near = _rejoin(rows, middle, few).selectExpr("peers", *_NAMES, *starts)
     for step in range(STEPS + 1):
-        core = near.groupBy(*by).agg(F.percentile_approx("d", F.lit(CORE), 1000).alias("edge"))
-        found = _estimates(_rejoin(near, core, by).where("d <= edge"), by).checkpoint()
+        edges = near.groupBy("peers").agg(
+            F.array(*(F.percentile_approx(d, F.lit(CORE), 1000) for d in ("d_a", "d_b"))).alias("edge")
+        )
+        found = _core_moments(_rejoin(near, edges, few)).checkpoint()
         if step < STEPS:
-            both = rows.select(*keys, *names, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
-            near = _rejoin(both, found, by).select(*by, *names, _distance().alias("d"))
-    rest = [c for c in found.columns if c not in (*by, "log_det")]
-    best = found.groupBy(*keys).agg(F.min(F.struct("log_det", "start", *rest)).alias("best"))
-    return best.select(*keys, *(F.col(f"best.{c}").alias(c) for c in rest))
+            near = _rejoin(rows, found, few).selectExpr("peers", *_NAMES, f"{_distance('_a')} AS d_a", f"{_distance('_b')} AS d_b")
+    size_a, size_b = (" * ".join(f"l_{i}_{i}{start}" for i in range(len(_NAMES))) for start in ("_a", "_b"))
+    best = found.selectExpr("peers", *(f"if({size_a} <= {size_b}, {c}_a, {c}_b) AS {c}" for c in _MOMENTS))
+    return best.join(middle.select("peers", "n"), "peers")
+
+
+def _peers(level: int) -> str:
+    """The group of a document at ``level``: 0 language and source, 1 language, 2 all documents."""
+    lang, source = "lang" if level < 2 else "''", "source" if level < 1 else "''"
+    return f"named_struct('level', {level}, 'lang', {lang}, 'source', {source})"
 
 
-def _rejoin(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Joins each row to its group's values; the groups of one table as a whole are a row per start."""
-    whole = not {"lang", "source"} & set(keys)
-    if not keys:
-        return rows.crossJoin(F.broadcast(groups))
-    return rows.join(F.broadcast(groups) if whole else groups, keys)
+def blended_estimates(groups: DataFrame, found: DataFrame, few: bool) -> DataFrame:
+    """Mean and factor for each ``lang, source`` of ``groups``, blended from the widest estimate to its own."""
+    for level in (2, 1, 0):
+        own = found.where(F.col("peers.level") == level).selectExpr("peers", "n", *(f"{c} AS own_{c}" for c in _MOMENTS))
+        joined = _rejoin(groups.selectExpr("*", f"{_peers(level)} AS peers"), own, few or level == 2, "left")
+        weight = f"coalesce(n / (n + {PRIOR}), 0D)"
+        blend = "own_{0} AS {0}" if level == 2 else f"coalesce(own_{{0}}, 0D) * {weight} + {{0}} * (1 - {weight}) AS {{0}}"
+        groups = joined.selectExpr("lang", "source", *(blend.format(c) for c in _MOMENTS))
+    return groups.selectExpr(f"{_peers(0)} AS peers", *_MOMENTS).selectExpr("*", *_factor())
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, most_shared: int = MOST_SHARED) -> DataFrame:
     """``doc_id``, the text counts, ``base_failed``, ``distance`` and ``kept`` for every document.
 
     ``docs`` has ``doc_id, text, lang, source``. Documents with under 10 words or over 20 % repeated
-    words fail the floors and take no part in the estimates. Null languages and sources form groups
-    of their own; groups under ``LEAST_GROUP`` documents use the estimate over all. Repeated rows are
-    judged alike, each for itself.
+    words fail the floors and take no part in the estimates. Null languages and sources count as empty
+    strings. Repeated rows are judged alike, each for itself. Up to ``most_shared`` groups, their values
+    are sent to all executors, beyond that joined; the verdicts are the same.
     """
     checkpoint_root(docs.sparkSession)
     counted = text_counts(docs.select("doc_id", "text", "lang", "source")).drop("text")
     counted = counted.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
     counted = counted.withColumns({**_statistics(), "lang": F.coalesce("lang", F.lit("")), "source": F.coalesce("source", F.lit(""))})
     counted = counted.checkpoint()
-    sound = counted.where("not base_failed")
-    sizes = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n_group")).where(F.col("n_group") >= LEAST_GROUP)
-    grouped = robust_estimates(sound.join(sizes.select("lang", "source"), ["lang", "source"], "left_semi"), ["lang", "source"])
-    overall = robust_estimates(sound, [])
-    values = [c for c in grouped.columns if c not in ("lang", "source")]
-    both = counted.join(grouped, ["lang", "source"], "left").join(
-        F.broadcast(overall.select(*(F.col(c).alias(f"all_{c}") for c in values))), F.lit(True), "left"
-    )
-    both = both.withColumns({c: F.coalesce(c, f"all_{c}") for c in values}).withColumn("distance", _distance())
+    groups = counted.select("lang", "source").distinct().checkpoint()
+    few = groups.count() <= most_shared
+    levels = ", ".join(_peers(level) for level in range(3))
+    rows = counted.where("not base_failed").selectExpr("doc_id", *_NAMES, f"explode(array({levels})) AS peers")
+    blended = blended_estimates(groups, robust_estimates(rows, few), few).checkpoint()
+    both = _rejoin(counted.withColumn("peers", F.expr(_peers(0))), blended, few).withColumn("distance", F.expr(_distance()))
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return both.select("doc_id", *counts, "base_failed", "distance", kept.alias("kept"))

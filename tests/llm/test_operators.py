@@ -143,6 +143,48 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert not any(found[i] for i, *_ in junk) and sum(found[i] for i, *_ in prose) >= 297
 
 
+def nearest_core(x: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, float]:
+    """Squared distances of ``x`` from the three quarters of its rows with the smallest ``d``, and their determinant."""
+    core = x[d <= np.sort(d)[int(np.ceil(len(d) * quality.CORE)) - 1]]
+    spread = np.cov(core.T, bias=True) / quality.CORE + np.diag(np.square(list(quality.STATISTICS.values())))
+    away = x - core.mean(0)
+    return np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away), np.linalg.det(spread)
+
+
+@pytest.mark.parametrize("most_shared", [0, 1000])
+def test_quality_distances_equal_numpy(spark, most_shared):
+    draw = random.Random(5)
+    texts = [sentence(draw, draw.randint(40, 400)) + " #" * draw.randint(0, 9) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    words = [t.split(" ") for t in texts]
+    letters = np.array([sum(map(len, w)) for w in words])
+    n = np.array([len(w) for w in words])
+    symbols = np.array([t.count("#") for t in texts])
+    repeats = np.array([r.n_repeat_words for r in quality.text_counts(docs).orderBy("doc_id").collect()])
+    x = np.column_stack([np.log1p(n), np.log((letters + 1) / n), np.sqrt(symbols / letters), np.sqrt(repeats / n)])
+    low, middle, high = np.percentile(x, [25, 50, 75], axis=0, method="inverted_cdf")
+    away = np.abs(x - middle) / np.maximum((high - low) / 1.35, list(quality.STATISTICS.values()))
+    ends = []
+    for d in (np.square(away).sum(1), away.max(1)):
+        for _ in range(quality.STEPS + 1):
+            d, size = nearest_core(x, d)
+        ends.append((size, d))
+    expected = min(ends, key=lambda end: end[0])[1]
+    found = [r.distance for r in quality.judge_quality(docs, most_shared).orderBy("doc_id").collect()]
+    assert found == pytest.approx(expected.tolist(), rel=1e-6)
+
+
+def test_quality_changes_smoothly_with_group_size(spark):
+    draw = random.Random(6)
+    large = [(i, sentence(draw, draw.randint(40, 400)), "en", "s", 0) for i in range(400)]
+    small = [(1000 + i, " ".join(["abcdefghijk" + str(draw.randint(0, 99)) for _ in range(90)]), "de", "t", 0) for i in range(104)]
+    before, after = (
+        {r.doc_id: r.distance for r in quality.judge_quality(spark.createDataFrame(large + small[:n], SCHEMA)).collect()}
+        for n in (98, 104)
+    )
+    assert max(abs(before[i] - after[i]) / (1 + before[i]) for i in before) < 0.3
+
+
 def test_tokens_equal_tiktoken_and_decode(docs, rows):
     ranks = {t: i for i, t in enumerate(tokens.read_ranks(VOCABULARY))}
     expected = tiktoken.Encoding("x", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
