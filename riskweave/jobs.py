@@ -19,7 +19,7 @@ from riskweave.operators import sequences as sq
 from riskweave.operators import sweep
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
-from riskweave.plans import calibration, drift, feature_signal, image_job, model_selection, models, risk_job, sequence_job
+from riskweave.plans import calibration, drift, feature_signal, image_job, model_selection, models, risk_job, sequence_job, source_value
 from riskweave.session import scratch_path, stored
 from riskweave.sources import images as img_src
 from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
@@ -241,6 +241,13 @@ def calibrated_risk_scores(spark: SparkSession, base: str) -> DataFrame:
     return calibration.calibrated_scores(rows, _inputs(spark, base).labels, scratch_path(spark, "calibrated-scores"), LABEL_SPLIT_SEED)
 
 
+def overdue_model_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """How well the overdue model does with each data source alone and with all of them."""
+    output = scratch_path(spark, "source-models")
+    rows = stored(risk_job.labelled_rows(risk_job.feature_rows(spark, base), _inputs(spark, base).labels), f"{output}/rows")
+    return source_value.model_by_source(rows, browse_histogram(spark, base), _browse(spark, base), output, LABEL_SPLIT_SEED)
+
+
 def feature_overdue_signal(spark: SparkSession, base: str) -> DataFrame:
     """Area under the ROC curve of every feature and browsing slot on its own."""
     rows = risk_job.labelled_rows(risk_job.feature_rows(spark, base, with_browse=True), _inputs(spark, base).labels)

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave import jobs
+from riskweave.operators import features as fe
 from riskweave.operators import paths, periods
+from riskweave.plans import source_value
 from riskweave.plans.feature_signal import overdue_signal
+from riskweave.session import scratch_path
 
 SIGNAL_ROWS = "label int, features array<struct<index int, value double>>"
 
@@ -90,3 +93,35 @@ def test_recrawled_and_labelled_images_are_all_that_are_listed(spark, data_root)
     both = sorted(r[0] for r in lost.union(kept).collect())
     assert both == sorted(r[0] for r in listed.collect())
     assert set(jobs.images_to_recrawl(spark, base).toPandas()["reason"]) == {"missing", "unreadable"}
+
+
+def test_runs_of_tokens_are_counted(spark):
+    browse = spark.createDataFrame([("a", 10 * i, 1, c) for i, c in enumerate([1, 2, 1, 2])] + [("b", 5, 1, 3)], "user_id string, ts long, behavior int, sub_behavior int")
+    found = {r["user_id"]: sorted(x["value"] for x in r["runs"]) for r in source_value.token_run_counts(browse).collect()}
+    assert found == {"a": [1, 1, 1, 2, 2, 2], "b": [1]}
+
+
+def test_sources_are_judged_on_the_same_loans(spark):
+    """The label of these made-up loans follows from the order of two pages, which only the sequence shows."""
+    draw = random.Random(3)
+    rows, events = [], []
+    for i in range(400):
+        label = draw.randint(0, 1)
+        rows.append((f"u{i}", 1, label, [(0, float(draw.randint(0, 5))), (100, 0.0)]))
+        events += [(f"u{i}", 10 * k, 1, code) for k, code in enumerate([4, 5, 6] if label else [6, 5, 4])]
+    rows = spark.createDataFrame(rows, f"user_id string, loan_ts long, {SIGNAL_ROWS}")
+    browse = spark.createDataFrame(events, "user_id string, ts long, behavior int, sub_behavior int")
+    seen = fe.browse_histogram(browse, rows.select("user_id", "loan_ts"))
+    found = {r["source"]: r for r in source_value.model_by_source(rows, seen, browse, scratch_path(spark, "sources")).collect()}
+    assert {(r["train_rows"], r["test_rows"]) for r in found.values()} == {(300, 100)}
+    assert found["sequence"]["test_auc"] == found["all"]["test_auc"] == 1.0
+    assert found["bank"]["test_auc"] == 0.5 and 0.3 < found["profile"]["test_auc"] < 0.7
+    lacking = source_value.model_by_source(rows.where("label = 1"), seen, browse, scratch_path(spark, "sources"))
+    assert {r["test_auc"] for r in lacking.collect()} == {None}
+
+
+def test_source_report_uses_the_baseline_split(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    split = {r["split"]: r["count"] for r in jobs.baseline_training(spark, base).groupBy("split").count().collect()}
+    found = jobs.overdue_model_by_source(spark, base).collect()
+    assert {(r["train_rows"], r["test_rows"]) for r in found} == {(split["train"], split["test"])}
