@@ -19,7 +19,7 @@ from riskweave.operators import sequences as sq
 from riskweave.operators import sweep
 from riskweave.operators.cutoff import point_in_time_join as pit_join
 from riskweave.operators.ranking import first_share_split, global_positions, md5_order_key
-from riskweave.plans import calibration, drift, feature_signal, image_job, model_selection, models, risk_job, sequence_job, source_value
+from riskweave.plans import calibration, drift, feature_signal, image_job, model_selection, models, patch_classifier, risk_job, sequence_job, source_value
 from riskweave.session import scratch_path, stored
 from riskweave.sources import images as img_src
 from riskweave.sources import delimited, listings, scores, sequence_text, sparse_text
@@ -462,6 +462,11 @@ def image_classifier_training(spark: SparkSession, base: str) -> DataFrame:
     return preds
 
 
+def image_patch_classifier_training(spark: SparkSession, base: str) -> DataFrame:
+    """Test predictions of the sales class from learned patches instead of single pixels."""
+    return patch_classifier.train_patch_classifier(image_dataset(spark, base), scratch_path(spark, "patch-model"))
+
+
 def image_batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     model_path = scratch_path(spark, "image-model")
     image_job.train_image_classifier(image_dataset(spark, base), model_path)
