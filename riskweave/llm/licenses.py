@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 
 #: Label, keyword and names of the licences, as lower-case words; the more specific ones first.
 FAMILIES = [
-    ("agpl-3.0", "affero", "(gnu )?affero general public license( v(ersion )?3( 0)?)?"),
+    ("agpl-3.0", "affero", "(gnu )?affero general public license( v(ersion)? ?3( 0)?)?"),
     ("agpl-3.0", "agpl", "(gnu )?agpl( ?v?3( 0)?)?"),
-    ("lgpl-2.1", "lesser", "(gnu )?lesser general public license v(ersion )?2( 1)?"),
-    ("lgpl-3.0", "lesser", "(gnu )?lesser general public license v(ersion )?3( 0)?"),
+    ("lgpl-2.1", "lesser", "(gnu )?lesser general public license v(ersion)? ?2( 1)?"),
+    ("lgpl-3.0", "lesser", "(gnu )?lesser general public license v(ersion)? ?3( 0)?"),
     ("lgpl", "lesser", "(gnu )?lesser general public license"),
     ("lgpl", "library", "(gnu )?library general public license"),
     ("lgpl", "lgpl", "(gnu )?lgpl( ?v?[23]( [01])?)?"),
-    ("gpl-2.0", "general", "(gnu )?general public license v(ersion )?2( 0)?"),
-    ("gpl-3.0", "general", "(gnu )?general public license v(ersion )?3( 0)?"),
+    ("gpl-2.0", "general", "(gnu )?general public license v(ersion)? ?2( 0)?"),
+    ("gpl-3.0", "general", "(gnu )?general public license v(ersion)? ?3( 0)?"),
     ("gpl-2.0", "gplv2", "(gnu )?gplv2"),
     ("gpl-3.0", "gplv3", "(gnu )?gplv3"),
-    ("gpl-2.0", "gpl", "(gnu )?gpl (v(ersion )?)?2( 0)?"),
-    ("gpl-3.0", "gpl", "(gnu )?gpl (v(ersion )?)?3( 0)?"),
+    ("gpl-2.0", "gpl", "(gnu )?gpl (v(ersion)? ?)?2( 0)?"),
+    ("gpl-3.0", "gpl", "(gnu )?gpl (v(ersion)? ?)?3( 0)?"),
     ("gfdl", "documentation", "(gnu )?free documentation license"),
-    ("apache-1.1", "apache", "apache( software)? license v(ersion )?1 1"),
-    ("apache-2.0", "apache", "apache( software)? license (v(ersion )?)?2( 0)?"),
+    ("apache-1.1", "apache", "apache( software)? license v(ersion)? ?1 1"),
+    ("apache-2.0", "apache", "apache( software)? license (v(ersion)? ?)?2( 0)?"),
     ("apache-2.0", "apache", "apache 2 0"),
     ("mit-0", "attribution", "mit no attribution"),
     ("mit", "mit", "(the )?mit( x11)? license"),
@@ -43,12 +43,12 @@ FAMILIES = [
     ("0bsd", "bsd", "(zero clause bsd|bsd zero clause)"),
     ("bsd", "bsd", "bsd( style)? license"),
     ("isc", "isc", "isc license"),
-    ("mpl-1.1", "mozilla", "mozilla public license v(ersion )?1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public license v(ersion )?2( 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public license v(ersion)? ?1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public license (v(ersion)? ?)?2( 0)?"),
     ("mpl", "mozilla", "mozilla public license"),
     ("mpl-2.0", "mpl", "mpl 2 0"),
-    ("epl-1.0", "eclipse", "eclipse public license v(ersion )?1( 0)?"),
-    ("epl-2.0", "eclipse", "eclipse public license v(ersion )?2( 0)?"),
+    ("epl-1.0", "eclipse", "eclipse public license (v(ersion)? ?)?1 0"),
+    ("epl-2.0", "eclipse", "eclipse public license (v(ersion)? ?)?2 0"),
     ("epl", "eclipse", "eclipse public license"),
     ("edl", "eclipse", "eclipse distribution license"),
     ("cddl", "cddl", "cddl( 1 [01])?"),
@@ -145,15 +145,41 @@ FORMS = [
     ("(licensed|released|distributed|published|available|covered) under( the)?( terms of)?( the)? {}", 0.95),
     ("{}", 0.7),
 ]
-#: Signatures of single notices: label, keyword, words and weight.
+#: Headers that name the version after the publisher: label, first words of the licence's name, version.
+PUBLISHED = [
+    ("agpl-3.0", "gnu affero", "3"),
+    ("lgpl-2.1", "gnu lesser", "2 1"),
+    ("lgpl-3.0", "gnu lesser", "3"),
+    ("lgpl-2.0", "gnu library", "2"),
+    ("gpl-2.0", "gnu", "2"),
+    ("gpl-3.0", "gnu", "3"),
+]
+#: Sentences of licence texts and file headers: label, keyword, words and weight.
 NOTICES = [
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 1.0),
+    ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy", 1.0),
+    ("isc", "permission", "permission to use copy modify and( or)? distribute this software for any purpose", 1.0),
+    ("postgresql", "permission", "permission to use copy modify and distribute this software and its documentation "
+                                 "for any purpose without fee and without a written agreement", 1.0),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display", 1.0),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software without", 1.0),
     ("bsd", "redistribution", "redistribution and use in source and binary forms", 1.0),
+    ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software", 1.0),
+    ("apache-2.0", "compliance", "apache license version 2 0 the license you may not use this file except in compliance", 1.0),
+    ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file", 1.0),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 1.0),
+    ("cc0-1.0", "waived", "waived all copyright and related or neighboring rights", 1.0),
+    ("openssl", "openssl", "this product includes software developed by the openssl project", 1.0),
+    ("python", "psf", "psf is making python available to licensee", 1.0),
+]
+#: Weaker signs, tried last.
+SIGNS = [
     ("public-domain", "domain", "(released|dedicated|placed) (in|in?to) the public domain", 0.9),
-    ("proprietary", "reserved", "all rights reserved", 0.3),
     ("proprietary", "confidential", "proprietary and confidential", 0.6),
+    ("proprietary", "reserved", "all rights reserved", 0.3),
 ]
+#: A sign of less weight counts only where nothing surer is found: many free licences reserve rights too.
+LEAST_ALONE = 0.5
 #: Phrases that are always counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -169,7 +195,11 @@ def rules() -> list[dict]:
         (label, key, form.format(f"({name})"), weight)
         for (form, weight), known in zip(FORMS, names, strict=True) for label, key, name in known
     ]
-    every = [*NOTICES[:3], *named, *NOTICES[3:]]
+    published = [
+        (label, "foundation", f"{name} general public license as published by the free software foundation (either )?version {version}", 1.0)
+        for label, name, version in PUBLISHED
+    ]
+    every = [(label, key, words.replace("license", "licen[cs]e"), weight) for label, key, words, weight in [*NOTICES, *published, *named, *SIGNS]]
     return [
         {"priority": i, "label": label, "keyword": f" {key} ", "pattern": f"(?<= )(?:{words})(?= )", "weight": weight}
         for i, (label, key, words, weight) in enumerate(every)
@@ -204,12 +234,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id`` with the licences that each whole text names.
 
     ``n_words``; ``n_base, first_word, last_word, base_labels`` for the places of the fixed phrases;
-    ``detections``, those that no earlier rule's detection contains; ``labels`` of both, and
+    ``detections``, those that no earlier rule's detection contains, weak signs only where they stand alone; ``labels`` of both, and
     ``score``, the greatest weight of a detection. Null and empty texts have no words and no labels.
     """
     reduced = F.regexp_replace(F.translate("text", _CAPITALS, _SMALL), _OTHER, " ")
     gate = F.col("text").rlike(r"(?i)licen[sc]e|gpl|bsd|apache|spdx|commons|cc0|cc[\W_]+by|cddl|mpl|eupl|wtfpl|permission|"
-                               "redistribution|domain|reserved|confidential|attribution|"
+                               "redistribution|domain|reserved|confidential|attribution|openssl|unencumbered|"
+                               r"held[\W_]+liable|waived[\W_]+all|advertising[\W_]+materials|"
                                r"(released|distributed|published|available|covered)[\W_]+under")
     rows = docs.select(
         F.col("doc_id"),
@@ -236,7 +267,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.col("words") != "", _detections()).alias("every"),
     )
     inside = "o.priority < d.priority and o.first <= d.first and o.last >= d.last"
-    rows = rows.withColumn("detections", F.expr(f"filter(coalesce(every, array()), d -> not exists(every, o -> {inside}))"))
+    surer = f"d.weight < {LEAST_ALONE} and o.weight > d.weight"
+    rows = rows.withColumn(
+        "detections", F.expr(f"filter(coalesce(every, array()), d -> not exists(every, o -> ({inside}) or ({surer})))")
+    )
     return rows.drop("every").withColumns({
         "labels": F.expr("array_sort(array_union(base_labels, transform(detections, d -> d.label)))"),
         "score": F.expr("coalesce(array_max(transform(detections, d -> d.weight)), 0d)"),

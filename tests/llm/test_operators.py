@@ -279,6 +279,46 @@ def test_short_license_names(spark, text, label):
     assert found.labels == ([label] if label else [])
 
 
+LICENSE_NOTICES = {
+    "Copyright (c) 2001, A. Person. All rights reserved. Redistribution and use in source and binary forms, with or without": ["bsd"],
+    "licenced under the Apache Licence 2.0": ["apache-2.0"],
+    "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of": ["gpl", "gpl-2.0"],
+    "the GNU Lesser General Public License as published by the\n * Free Software Foundation; version 2.1 of the License": ["gpl", "lgpl-2.1"],
+    "subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file": ["mpl-2.0"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "In no event will the authors be held liable for any damages arising from the use of this software.": ["zlib"],
+    "made available under the terms of the Eclipse Public License 2.0": ["epl-2.0"],
+    "(c) 2020 A. Company. All rights reserved.": ["proprietary"],
+}
+
+
+def test_license_notices(spark):
+    table = spark.createDataFrame(list(enumerate(LICENSE_NOTICES)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert [found[i] for i in range(len(found))] == list(LICENSE_NOTICES.values())
+
+
+def test_license_places_equal_a_plain_scan(spark, data_root):
+    """Counts and places of the fixed phrases in given documents and in odd texts made for the test."""
+    odd = ["MIT License mit license", "mit-license\nMIT\u00a0license", "the apache licenses", "apache license" * 2, "", None, "general public license \u0130 mit license"]
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    docs = docs.unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    named = 0
+    for row in licenses.scan_licenses(docs).collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [
+            (i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == ((min(starts), max(starts)) if starts else (None, None))
+        assert row.base_labels == sorted({label for _, label in places})
+        named += bool(places)
+    assert named > 5
+
+
 def test_license_rules(spark):
     texts = {
         "Licensed under the GNU Lesser General Public License version 3.": ["gpl", "lgpl-3.0"],
