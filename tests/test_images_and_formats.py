@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riskweave.operators import images as im
@@ -145,3 +146,13 @@ def test_scores_roundtrip(spark, tmp_path):
     path = str(tmp_path / "scores")
     scores.write_scores(df, path)
     assert sorted(map(tuple, scores.read_scores(spark, path).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_decoded_images_leave_a_few_at_a_time(monkeypatch):
+    """A batch of files is not held decoded as a whole; order and undecodable files stay."""
+    monkeypatch.setattr(img_src, "VALUES_AT_ONCE", 60)
+    files = [encode_png(np.full((4, 5, 1), k, np.uint8), 0) for k in range(7)]
+    frames = list(img_src.decode_image.func(iter([pd.Series([*files[:4], b"no image", *files[4:]])])))
+    assert [len(frame) for frame in frames] == [3, 4, 1]
+    first = [None if pixels is None else int(pixels[0]) for frame in frames for pixels in frame["pixels"]]
+    assert first == [0, 1, 2, 3, None, 4, 5, 6]
