@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.operators.ranking import running_totals
+from riskweave.operators.ranking import running_totals, tasks_for
 from riskweave.operators.sequences import MIN_COUNT, events_of, order_key, token_column
 from riskweave.sources.risk_tables import BEHAVIOR_CODES
 
@@ -53,15 +53,16 @@ def neighbour_counts(browse: DataFrame, reach: int = REACH) -> DataFrame:
     Codes seen less than five times are left out first. A long sequence is cut into pieces that
     begin with the last places of the one before, so it is never in one task.
     """
+    tasks = tasks_for(browse)
     kept = browse.groupBy("behavior").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_COUNT).select("behavior")
     runs = browse.join(F.broadcast(kept), "behavior").groupBy(
         "user_id", F.struct(order_key().alias("ord"), token_column().alias("token"), "behavior").alias("place")
     ).agg(F.count(F.lit(1)).alias("n"))
-    placed = running_totals(runs.withColumn("upto", F.col("n")), "user_id", "place", ["upto"])
+    placed = running_totals(runs.withColumn("upto", F.col("n")), "user_id", "place", ["upto"], tasks)
     at = F.explode(F.sequence(F.col("upto") - F.col("n"), F.col("upto") - 1)).alias("at")
     events = placed.select("user_id", F.col("place.behavior").alias("b"), at)
     pieces = F.array_distinct(F.array(F.floor(F.col("at") / _PIECE), F.floor((F.col("at") + reach) / _PIECE)))
-    cut = events.select("user_id", "b", "at", F.explode(pieces).alias("piece"))
+    cut = events.select("user_id", "b", "at", F.explode(pieces).alias("piece")).repartition(tasks, "user_id", "piece")
     before = [F.lag("b", k).over(Window.partitionBy("user_id", "piece").orderBy("at")) for k in range(1, reach + 1)]
     pairs = cut.select("b", "at", "piece", F.array(*before).alias("a")).where(F.floor(F.col("at") / _PIECE) == F.col("piece"))
     ahead = pairs.select(F.explode("a").alias("a"), "b").where("a is not null").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))

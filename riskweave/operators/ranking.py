@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.session import checkpoint_root
+from riskweave.session import checkpoint_root, shuffle_partitions
+
+# A task that sorts more rows than this would need memory in proportion to the input.
+ROWS_PER_TASK = 300_000
 
 
 def md5_order_key(seed: int | str, key: Column | str) -> Column:
@@ -63,19 +66,28 @@ def first_share_split(
     )
 
 
-def running_totals(df: DataFrame, group: str, order: str, values: list[str]) -> DataFrame:
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` to: as many as the session says, or more where there are more rows than these should sort."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-rows.count() // ROWS_PER_TASK))
+
+
+def running_totals(df: DataFrame, group: str, order: str, values: list[str], tasks: int | None = None) -> DataFrame:
     """``df`` with each of ``values`` replaced by its running total within ``group``, by ``order``.
 
     A group may hold any number of rows: it is cut into ranges, each summed on its own and started
-    at the totals of the ranges before it. ``order`` must be unique within a group.
+    at the totals of the ranges before it. ``order`` must be unique within a group. ``tasks`` is the
+    number of ranges, see :func:`tasks_for`; by default the session's.
     """
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with shuffle_partitions(df.sparkSession, tasks):  # also for what leads to df, as it is computed here
+        ranged = df.repartitionByRange(tasks, group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = ranged.groupBy(group, "_part").agg(*[F.sum(v).alias(f"_before_{v}") for v in values])
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(group, "_part", *[F.coalesce(F.sum(f"_before_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
     within = Window.partitionBy(group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     kept = [c for c in df.columns if c not in values]
-    return ranged.join(starts, [group, "_part"]).select(
+    return ranged.repartition(tasks, group, "_part").join(starts, [group, "_part"]).select(
         *kept, *[(F.sum(v).over(within) + F.col(f"_before_{v}")).alias(v) for v in values]
     )

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from riskweave.operators import features, sweep
+from riskweave.operators import features, ranking, sweep
 from riskweave.operators.cutoff import before_cutoff
 from riskweave.sources.risk_tables import RiskInputs
 from tests.compare import assert_same_rows
@@ -49,3 +49,15 @@ def test_history_holds_what_a_loan_at_that_time_gets(spark):
     valid = before_cutoff("valid_from") & (F.col("valid_to").isNull() | (F.col("loan_ts") < F.col("valid_to")))
     looked_up = loans.join(history, "user_id").where(valid).drop("valid_from", "valid_to")
     assert_same_rows(looked_up.collect(), features.bank_features(bank, loans).collect())
+
+
+def test_tasks_follow_the_rows(spark, monkeypatch):
+    """A task's share of the running totals stays the same however many rows there are."""
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).selectExpr("'one' as user_id", "id as at", "1L as n")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    totals = ranking.running_totals(rows, "user_id", "at", ["n"], ranking.tasks_for(rows))
+    assert sorted(r.n - r.at for r in totals.collect()) == [1] * 1000
+    shares = totals.groupBy(F.spark_partition_id()).count().collect()
+    assert ranking.tasks_for(rows) == 20 and len(shares) > int(before)
+    assert ranking.tasks_for(rows.limit(10)) == int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
