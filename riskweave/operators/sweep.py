@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.cutoff import salted_join
 from riskweave.operators.features import BANK_STATS, BILL_STATS, BILL_STATUSES, bank_segments, bill_prefix
-from riskweave.operators.ranking import running_totals
+from riskweave.operators.ranking import running_totals, tasks_for
 from riskweave.sources.risk_tables import BILL_MEASURES
 
 _ROUNDING = "1e-13"  # a smaller share of the squares is what rounding leaves where all values are equal
@@ -103,11 +103,11 @@ def bank_feature_history(bank: DataFrame) -> DataFrame:
     The last row of a user has no end. Transactions of unknown time (0) count from the start. For a
     loan at any time above 0, the row valid then is what ``bank_features`` gives.
     """
-    measures = bank_measures()
+    measures, tasks = bank_measures(), tasks_for(bank)
     sums = _sums_by_time(bank, measures).withColumn("place", F.lit(1).cast("long"))
-    states = running_totals(sums, "user_id", "ts", [*_totals(measures), "place"]).select(
+    states = running_totals(sums, "user_id", "ts", [*_totals(measures), "place"], tasks).select(
         "user_id", "place", F.col("ts").alias("valid_from"), *_statistics(measures, BANK_STATS)
     )
     later = states.select("user_id", (F.col("place") - 1).alias("place"), F.col("valid_from").alias("valid_to"))
-    joined = states.join(later, ["user_id", "place"], "left")
+    joined = states.repartition(tasks, "user_id", "place").join(later, ["user_id", "place"], "left")
     return joined.select("user_id", "valid_from", "valid_to", *[c for c in states.columns if c not in ("user_id", "place", "valid_from")])
