@@ -156,3 +156,10 @@ def test_decoded_images_leave_a_few_at_a_time(monkeypatch):
     assert [len(frame) for frame in frames] == [3, 4, 1]
     first = [None if pixels is None else int(pixels[0]) for frame in frames for pixels in frame["pixels"]]
     assert first == [0, 1, 2, 3, None, 4, 5, 6]
+
+
+def test_lots_of_decoded_images_are_small():
+    """Twelve images of 30,000 values each leave a task in more than one lot."""
+    file = encode_png(np.zeros((100, 100, 3), np.uint8), 2)
+    frames = list(img_src.decode_image.func(iter([pd.Series([file] * 12)])))
+    assert [len(frame) for frame in frames] == [9, 3]
