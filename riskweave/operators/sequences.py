@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import pad_ids, share_equal, truncate_tokens
 from riskweave.operators.cutoff import hot_keys, salted_join
-from riskweave.operators.ranking import global_positions, running_totals
+from riskweave.operators.ranking import global_positions, running_totals, tasks_for
 
 UNKNOWN = "UNKNOWN"
 PAD = "<pad>"
@@ -37,7 +37,8 @@ def order_key() -> Column:
     return (F.col("ts") + F.col("behavior")).cast("long")
 
 
-def _runs(browse: DataFrame, order: Column) -> DataFrame:
+def event_runs(browse: DataFrame, order: Column) -> DataFrame:
+    """(user_id, ord, token, n): how often each user has each token at each place of ``order``."""
     return browse.groupBy("user_id", order.alias("ord"), token_column().alias("token")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -54,7 +55,11 @@ def events_of(browse: DataFrame, users: DataFrame) -> DataFrame:
 
 def ordered_sequences(browse: DataFrame, order: Column, descending: bool = False) -> DataFrame:
     """(user_id, tokens) over valid browse rows, sorted by (order, token)."""
-    runs = _runs(browse, order)
+    return sequences_of(event_runs(browse, order), descending)
+
+
+def sequences_of(runs: DataFrame, descending: bool = False) -> DataFrame:
+    """(user_id, tokens) from the counted runs of :func:`event_runs`."""
     seq = runs.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("ord", "token", "n")), asc=not descending).alias("runs")
     )
@@ -75,16 +80,17 @@ def sequence_pieces(browse: DataFrame, n: int = MAX_TOKENS) -> DataFrame:
     """(user_id, piece, tokens, length): each whole sequence cut into pieces of ``n`` tokens.
 
     Places come from a running count over the runs, so a long sequence is never one list and
-    never in one task.
+    never in one task. The number of tasks follows the number of events.
     """
-    runs = _runs(browse, order_key()).withColumn("place", F.struct("ord", "token")).withColumn("upto", F.col("n"))
-    placed = running_totals(runs, "user_id", "place", ["upto"]).withColumn("at", F.col("upto") - F.col("n"))
+    tasks = tasks_for(browse)
+    runs = event_runs(browse, order_key()).withColumn("place", F.struct("ord", "token")).withColumn("upto", F.col("n"))
+    placed = running_totals(runs, "user_id", "place", ["upto"], tasks).withColumn("at", F.col("upto") - F.col("n"))
     lengths = placed.groupBy("user_id").agg(F.max("upto").alias("length"))
     parts = placed.withColumn("piece", F.explode(F.expr(f"sequence(at div {n}, (at + n - 1) div {n})")))
     first, end = F.greatest("at", F.col("piece") * n), F.least(F.col("at") + F.col("n"), (F.col("piece") + 1) * n)
     parts = parts.select("user_id", "piece", first.alias("ord"), "token", (end - first).alias("n"))
-    pieces = parts.groupBy("user_id", "piece").agg(F.sort_array(F.collect_list(F.struct("ord", "token", "n"))).alias("runs"))
-    return pieces.join(lengths, "user_id").select(
+    pieces = parts.repartition(tasks, "user_id", "piece").groupBy("user_id", "piece").agg(F.sort_array(F.collect_list(F.struct("ord", "token", "n"))).alias("runs"))
+    return pieces.repartition(tasks, "user_id").join(lengths.repartition(tasks, "user_id"), "user_id").select(
         "user_id", (F.col("piece") + 1).cast("int").alias("piece"), _expand(F.col("runs")).alias("tokens"), "length"
     )
 
@@ -98,7 +104,7 @@ def sequence_heads(
     ``rows_per_task``; each bucket keeps only its first ``n`` runs, and the user's heads are
     merged from at most ``n`` runs per bucket.
     """
-    runs = _runs(browse, order_key())
+    runs = event_runs(browse, order_key())
     salts = F.broadcast(hot_keys(runs, "user_id", rows_per_task))
     salted = runs.join(salts, "user_id", "left").withColumn(
         "_salt",
@@ -190,7 +196,7 @@ def encoded_sequences(browse: DataFrame, vocab: DataFrame, max_unknown_share: fl
     Ids are joined to the counted runs, before any list exists. Sequences with a larger share of
     unknown tokens than ``max_unknown_share`` are left out.
     """
-    known = _runs(browse, order_key()).join(vocab.select("token", "token_id"), "token", "left")
+    known = event_runs(browse, order_key()).join(vocab.select("token", "token_id"), "token", "left")
     unk = vocab.where(F.col("token") == UNKNOWN).agg(F.max("token_id").alias("_unk"))
     runs = known.crossJoin(F.broadcast(unk)).withColumn("id", F.coalesce("token_id", "_unk").cast("int"))
     unknown = F.sum(F.when(F.col("id") == F.col("_unk"), F.col("n")).otherwise(0))

@@ -10,6 +10,7 @@ from riskweave.operators.cutoff import hot_keys
 from riskweave.operators import assemble as asm
 from riskweave.operators import features as fe
 from riskweave.operators import images as im
+from riskweave.operators import ranking
 from riskweave.operators import sequences as sq
 from riskweave.operators.cutoff import point_in_time_join
 from riskweave.operators.ranking import first_share_split, global_positions
@@ -189,6 +190,13 @@ def test_pieces_join_to_the_whole_sequence(spark):
         assert sum((r.tokens for r in own), []) == tokens and all(len(r.tokens) == 10 for r in own[:-1])
 
 
+def test_pieces_are_dealt_to_more_tasks_as_events_grow(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    browse = spark.range(2000).selectExpr("cast(id % 200 as string) user_id", "id ts", "1 behavior", "cast(id % 9 as int) sub_behavior")
+    pieces = sq.sequence_pieces(browse, 5).select("user_id", F.spark_partition_id().alias("task")).collect()
+    assert len(pieces) == 400 and len({r.task for r in pieces}) > 8
+
+
 def test_every_hot_key_is_split(spark):
     events = spark.range(3000).selectExpr("cast(id % 300 as string) as user_id", "id as ts")
     assert hot_keys(events, "user_id", rows_per_task=4).where("_n_salts = 3").count() == 300
