@@ -35,6 +35,7 @@ _CONTEXT = 5
 _DISCOUNT = 0.75
 _EDGE = 0x20
 _BLOCK = 12 << 20  # bytes of text
+_PART = 1 << 20  # bytes of text whose words are counted at once
 _TOP = 3  # most telling words that are averaged
 _FEATURES = ["top", "top_mean", "mean"]
 
@@ -95,22 +96,40 @@ def _unpack(packed: bytes) -> Block:
     return Block(spelled, sizes.to_numpy(), np.cumsum(steps.to_numpy(), dtype=np.int64), n.to_numpy())
 
 
+def _count_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' hashes, ascending, and spelling; then ``sizes, word, n`` as in :class:`Block`."""
+    words = split_words(texts, lower=True)
+    keys, which, word = np.unique(words.hash, return_index=True, return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    cells, n = np.unique(text * len(keys) + word, return_counts=True)
+    text, word = np.divmod(cells, max(len(keys), 1))
+    sizes = np.bincount(text, minlength=len(texts))
+    return keys, _spelled(words, which), sizes.astype(np.int32), word.astype(np.int32), n.astype(np.int32)
+
+
+def _packed_words(texts: pa.RecordBatch) -> bytes:
+    """The word counts of the column ``text``, packed.
+
+    They are counted in parts, since the places of all words take many times the memory of the texts.
+    """
+    parts = [_count_words(part.column("text")) for part in slices(iter([texts]), "text", _PART)]
+    keys, spelled, sizes, word, n = zip(*parts, strict=True)
+    _, which, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    begins = np.cumsum([0, *map(len, keys)])
+    word = np.concatenate([place[begin + own] for begin, own in zip(begins, word, strict=False)])
+    return _pack(
+        spelled=pa.concat_arrays(spelled).take(pa.array(which)), sizes=np.concatenate(sizes),
+        steps=np.diff(word, prepend=0).astype(np.int32), n=np.concatenate(n),
+    )
+
+
 def _text_blocks(docs: DataFrame) -> DataFrame:
     """``block, ids, packed``: blocks of texts with their documents' ids, written once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BLOCK):
-            words = split_words(batch.column("text"), lower=True)
-            keys, which, word = np.unique(words.hash, return_index=True, return_inverse=True)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            cells, n = np.unique(text * len(keys) + word, return_counts=True)
-            text, word = np.divmod(cells, max(len(keys), 1))
-            packed = _pack(
-                spelled=_spelled(words, which), sizes=np.bincount(text, minlength=batch.num_rows).astype(np.int32),
-                steps=np.diff(word, prepend=0).astype(np.int32), n=n.astype(np.int32),
-            )
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-            yield pa.RecordBatch.from_arrays([ids, pa.array([packed], pa.binary())], ["ids", "packed"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array([_packed_words(batch)], pa.binary())], ["ids", "packed"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = texts.mapInArrow(read, "ids array<long>, packed binary").withColumn("block", F.monotonically_increasing_id())
@@ -131,23 +150,49 @@ def _block_grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return _word_grams(data, edges[:-1], edges[1:])
 
 
-def _gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
-    """``gram, toxic, ordinary``: how often each byte sequence occurs in documents of each label."""
+def _block_labels(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """``block, labels``: how often ``labels`` names each text of a block as toxic and as ordinary, packed."""
 
-    def count(blocks: pa.Table, found: pa.Table) -> pa.Table:
-        block = _unpack(blocks["packed"][0].as_py())
+    def pack(found: pa.Table) -> pa.Table:
         places, values = found["place"].to_numpy(), found["value"].to_numpy()
-        of_text = [np.bincount(places[values == x], minlength=len(block.sizes)) for x in (1, 0)]
-        of_word = [np.bincount(block.word, np.repeat(x, block.sizes) * block.n, len(block.spelled)) for x in of_text]
-        grams, sizes = _block_grams(block)
-        met, place = np.unique(grams, return_inverse=True)
-        counts = [np.bincount(place, np.repeat(x, sizes), len(met)).astype(np.int64) for x in of_word]
-        some = counts[0] + counts[1] > 0
-        return pa.table({"gram": met[some], "toxic": counts[0][some], "ordinary": counts[1][some]})
+        toxic, ordinary = (np.bincount(places[values == x], minlength=places.max() + 1).astype(np.int32) for x in (1, 0))
+        return pa.table({"block": found["block"][:1], "labels": pa.array([_pack(toxic=toxic, ordinary=ordinary)], pa.binary())})
 
     asked = blocks.select("block", F.posexplode("ids").alias("place", "key"))
     known = labels.select(F.col("doc_id").alias("key"), F.col("toxic").alias("value"))
-    seen = _with_found(blocks.select("block", "packed"), asked, known, count, "gram long, toxic long, ordinary long")
+    found = asked.join(known.hint("merge"), "key").select("block", "place", "value")
+    packed = found.groupBy("block").applyInArrow(pack, "block long, labels binary")
+    return stored(packed, scratch_path(blocks.sparkSession, "text-labels"))
+
+
+def _labelled_blocks(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """``packed, labels`` of the blocks with labelled texts.
+
+    Packed, the labels take less than a byte a text, so Spark can send them to the blocks, which
+    are nearly as large as the texts, and not the other way round.
+    """
+    return blocks.select("block", "packed").join(_block_labels(blocks, labels), "block").select("packed", "labels")
+
+
+def _gram_counts(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """``gram, toxic, ordinary``: how often each byte sequence occurs in documents of each label."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, labels in zip(batch.column("packed"), batch.column("labels"), strict=True):
+                block, named = _unpack(packed.as_py()), pa.ipc.open_stream(labels.as_py()).read_next_batch()
+                grams, sizes = _block_grams(block)
+                met, place = np.unique(grams, return_inverse=True)
+                counts = []
+                for label in ("toxic", "ordinary"):
+                    of_text = named.column(label).values.to_numpy()
+                    of_text = np.pad(of_text, (0, len(block.sizes) - len(of_text)))
+                    of_word = np.bincount(block.word, np.repeat(of_text, block.sizes) * block.n, len(block.spelled))
+                    counts.append(np.bincount(place, np.repeat(of_word, sizes), len(met)).astype(np.int64))
+                some = counts[0] + counts[1] > 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (met, *counts)], ["gram", "toxic", "ordinary"])
+
+    seen = _labelled_blocks(blocks, labels).mapInArrow(count, "gram long, toxic long, ordinary long")
     return seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 

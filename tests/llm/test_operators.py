@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -400,3 +401,29 @@ def test_toxicity_scores_do_not_depend_on_where_the_model_is_kept(spark, monkeyp
     assert len(shared) == len(texts)
     assert joined == pytest.approx(shared, abs=1e-12)
     assert min(shared[i] for i, x in enumerate(texts) if "vile" in x) > max(shared[i] for i, x in enumerate(texts) if "vile" not in x)
+
+
+def test_words_are_counted_in_little_memory():
+    draw = random.Random(3)
+    texts = pa.record_batch({"text": [sentence(draw, 400) for _ in range(4000)]})
+    tracemalloc.start()
+    toxicity._packed_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
+def test_words_counted_in_parts_equal_those_counted_at_once(monkeypatch):
+    draw = random.Random(4)
+    texts = pa.record_batch({"text": [sentence(draw, draw.randint(0, 90)) for _ in range(200)] + [None, ""]})
+    at_once = toxicity._packed_words(texts)
+    monkeypatch.setattr(toxicity, "_PART", 1000)
+    assert toxicity._packed_words(texts) == at_once
+
+
+def test_labels_are_sent_to_the_texts(spark, docs):
+    blocks = toxicity._text_blocks(docs)
+    labelled = toxicity._labelled_blocks(blocks, docs.select("doc_id", F.lit(1).alias("toxic")))
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
