@@ -86,11 +86,12 @@ def sequence_pieces(browse: DataFrame, n: int = MAX_TOKENS) -> DataFrame:
     runs = event_runs(browse, order_key()).withColumn("place", F.struct("ord", "token")).withColumn("upto", F.col("n"))
     placed = running_totals(runs, "user_id", "place", ["upto"], tasks).withColumn("at", F.col("upto") - F.col("n"))
     lengths = placed.groupBy("user_id").agg(F.max("upto").alias("length"))
+    lengths = lengths.select("user_id", F.explode(F.expr(f"sequence(0L, (length - 1) div {n})")).alias("piece"), "length")
     parts = placed.withColumn("piece", F.explode(F.expr(f"sequence(at div {n}, (at + n - 1) div {n})")))
     first, end = F.greatest("at", F.col("piece") * n), F.least(F.col("at") + F.col("n"), (F.col("piece") + 1) * n)
     parts = parts.select("user_id", "piece", first.alias("ord"), "token", (end - first).alias("n"))
     pieces = parts.repartition(tasks, "user_id", "piece").groupBy("user_id", "piece").agg(F.sort_array(F.collect_list(F.struct("ord", "token", "n"))).alias("runs"))
-    return pieces.repartition(tasks, "user_id").join(lengths.repartition(tasks, "user_id"), "user_id").select(
+    return pieces.join(lengths.repartition(tasks, "user_id", "piece"), ["user_id", "piece"]).select(
         "user_id", (F.col("piece") + 1).cast("int").alias("piece"), _expand(F.col("runs")).alias("tokens"), "length"
     )
 

@@ -197,6 +197,13 @@ def test_pieces_are_dealt_to_more_tasks_as_events_grow(spark, monkeypatch):
     assert len(pieces) == 400 and len({r.task for r in pieces}) > 8
 
 
+def test_pieces_of_one_user_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    browse = spark.range(2000).selectExpr("'u' user_id", "id ts", "1 behavior", "cast(id % 9 as int) sub_behavior")
+    pieces = sq.sequence_pieces(browse, 5).select("length", F.spark_partition_id().alias("task")).collect()
+    assert len(pieces) == 400 and {r.length for r in pieces} == {2000} and len({r.task for r in pieces}) > 8
+
+
 def test_every_hot_key_is_split(spark):
     events = spark.range(3000).selectExpr("cast(id % 300 as string) as user_id", "id as ts")
     assert hot_keys(events, "user_id", rows_per_task=4).where("_n_salts = 3").count() == 300
