@@ -9,7 +9,7 @@ exactly the same encoding.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, Word2Vec
@@ -68,11 +68,8 @@ def ordered_split(rows: DataFrame, seed: int = SPLIT_SEED, tie: list[str] | None
     return first_share_split(global_positions(rows, order))
 
 
-def sequence_classifier(n: int = 3, seed: int = SPLIT_SEED) -> TrainValidationSplit:
-    """Order-aware binary classifier: unigrams to n-grams of ids, hashed and counted, then logistic.
-
-    The regularisation is the one with the least log loss on a quarter of the rows it is fitted on.
-    """
+def term_counts(n: int = 3) -> PipelineModel:
+    """Order-aware ``features`` of a sequence: its unigrams to n-grams of ids, hashed and counted."""
     as_text = SQLTransformer(
         statement="SELECT *, transform(filter(ids, x -> x != %d), x -> cast(x as string)) AS _words FROM __THIS__" % PAD_ID
     )
@@ -81,9 +78,17 @@ def sequence_classifier(n: int = 3, seed: int = SPLIT_SEED) -> TrainValidationSp
         statement="SELECT *, concat(_words, %s) AS _terms FROM __THIS__" % ", ".join(f"_g{k}" for k in range(2, n + 1))
     )
     counts = HashingTF(inputCol="_terms", outputCol="features", numFeatures=TERM_SLOTS)
+    return PipelineModel([as_text, *grams, concat, counts])
+
+
+def sequence_classifier(seed: int = SPLIT_SEED) -> TrainValidationSplit:
+    """Logistic regression on the :func:`term_counts`.
+
+    The regularisation is the one with the least log loss on a quarter of the rows it is fitted on.
+    """
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     return TrainValidationSplit(
-        estimator=Pipeline(stages=[as_text, *grams, concat, counts, lr]),
+        estimator=lr,
         estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REGULARISATIONS).build(),
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
         trainRatio=0.75,
@@ -109,7 +114,10 @@ def train_sequence_classifier(browse: DataFrame, labels: DataFrame, model_path:
     inputs = model_inputs(sequence_heads(events_of(browse, labels)), vocab)
     rows = ordered_split(inputs.join(labels, "user_id", "inner"), tie=["label"])
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    model = fit_persisted(sequence_classifier(), train).bestModel
+    terms = term_counts()
+    # Counted once, not anew for every regularisation that is tried.
+    fitted = fit_persisted(sequence_classifier(), terms.transform(train).select("label", "features"))
+    model = PipelineModel([*terms.stages, fitted.bestModel])
     model.save(f"{model_path}/model")
     scored = score_column(model.transform(rows.withColumn("label", F.col("label").cast("double"))))
     return evaluate_by_split(scored)
