@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskweave.plans.risk_job import feature_rows
 from riskweave.plans.upsert import INPUTS, merge_users, stored_rows, write_feature_table
+from riskweave.session import path_exists
 from riskweave.sources.parts import committed_parts, write_part
 from riskweave.sources.risk_tables import SCHEMAS, reject_reason
 from riskweave.streaming.feature_streams import read_stream
@@ -35,13 +36,15 @@ def _tagged(spark: SparkSession, table: str, source: str, files_per_trigger: int
 
 
 def arrived_rows(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """All valid rows of ``table`` that have arrived."""
-    parts = committed_parts(spark, f"{output}/arrived")
-    schema = f"table_name string, quality string, {table} struct<{SCHEMAS[table]}>"
-    if not parts:
+    """All valid rows of ``table`` that have arrived.
+
+    Only its own folders are named, so that Spark knows a small table as small and can broadcast it.
+    """
+    folders = [f"{part.path}/table_name={table}/quality=valid" for part in committed_parts(spark, f"{output}/arrived")]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
         return spark.createDataFrame([], SCHEMAS[table])
-    rows = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p.path) for p in parts])
-    return rows.where((F.col("table_name") == table) & (F.col("quality") == "valid")).select(f"{table}.*")
+    return spark.read.schema(f"{table} struct<{SCHEMAS[table]}>").parquet(*folders).select(f"{table}.*")
 
 
 def run_feature_table_stream(
