@@ -44,10 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
     Documents without an id have no place in that order and stay as they are.
     """
     known = docs.where("doc_id is not null")
-    cut = repeated_passages.remove_repeated_passages(known).where("n_removed < n_words or n_words = 0")
-    texts = cut.select("doc_id", "text", F.length("text").alias("n_chars"))
-    about = known.groupBy("doc_id").agg(F.any_value("lang").alias("lang"), F.any_value("source").alias("source"))
-    return texts.join(about, "doc_id").select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
+    cut = repeated_passages.remove_repeated_passages(known, ("lang", "source")).where("n_removed < n_words or n_words = 0")
+    texts = cut.withColumn("n_chars", F.length("text"))
+    return texts.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave.llm.words import mix, run_hashes, slices, split_words
 from riskweave.session import checkpoint_root
@@ -80,7 +81,13 @@ def _windows_below(docs: DataFrame) -> DataFrame:
 
 
 def _cut(docs: DataFrame) -> DataFrame:
-    """Cuts out the words of windows that are in ``seen`` or come a second time, and all words of copies."""
+    """Cuts out the words of windows that are in ``seen`` or come a second time, and all words of copies.
+
+    The columns that say nothing about the text or its repeats are handed on.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "seen", "is_copy")]
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
+    schema = StructType([*schema, *(docs.schema[c] for c in others)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -113,13 +120,13 @@ def _cut(docs: DataFrame) -> DataFrame:
             texts = pa.Array.from_buffers(pa.large_string(), batch.num_rows, buffers).cast(pa.string())
             n_removed = np.bincount(text, removed, batch.num_rows).astype(np.int64)
             columns = [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(n_removed), texts]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
+            yield pa.RecordBatch.from_arrays([*columns, *map(batch.column, others)], schema.names)
 
-    return docs.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return docs.mapInArrow(cut, schema)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_removed, text``: every document without its repeated passages.
+def remove_repeated_passages(docs: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, n_words, n_removed, text`` and the columns ``others``: every document without its repeated passages.
 
     A word goes if it lies in a run of ``WINDOW`` words that also begins earlier: in a document of a
     smaller id or further up in the same one. Runs are judged on the texts given, not on what is
@@ -127,23 +134,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     unique ``doc_id`` and ``text``; a row repeated whole comes back as often, with the same result.
     """
     checkpoint_root(docs.sparkSession)
-    # An id that can't be null lets both joins below read one shuffle of the texts.
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
-    entered = _first_level(docs).checkpoint()
+    # An id that can't be null and the same columns on both sides let both joins below read one shuffle of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text", *others)
+    entered = _first_level(docs.select("doc_id", "text")).checkpoint()
     texts = entered.groupBy("same_text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     leaves = entered.select("same_text", F.explode("prefixes").alias("prefix"))
     inner = leaves.groupBy("prefix").agg(F.min("same_text").alias("a"), F.max("same_text").alias("b")).where("a < b")
     shared = leaves.join(inner.select("prefix"), "prefix").groupBy("same_text").agg(F.collect_set("prefix").alias("prefixes"))
     shared = shared.join(texts, "same_text").select(F.col("first_id").alias("doc_id"), "prefixes")
     by_id = docs.repartition("doc_id")
-    windows = _windows_below(by_id.join(shared, "doc_id").select("doc_id", "text", "prefixes"))
+    windows = _windows_below(by_id.join(shared, "doc_id"))
     earliest = windows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     earliest = earliest.where("first_id < last_id").select("node", "first_id")
     seen = windows.join(earliest, "node").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("node").alias("seen"))
     copies = entered.select("doc_id", "same_text").join(texts.where("first_id < last_id"), "same_text")
     copies = copies.where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     known = seen.join(copies, "doc_id", "full")
-    cut = _cut(by_id.join(known, "doc_id", "left").select("doc_id", "text", "seen", "is_copy"))
+    cut = _cut(by_id.join(known, "doc_id", "left"))
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from riskweave.llm import quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
@@ -49,6 +50,30 @@ def test_stages_keep_clean_documents(spark, base):
     assert Counter(r["doc_id"] for r in packed.where("piece = 0").collect()) == kept
 
 
+def test_cut_texts_are_not_shuffled_again(spark, base):
+    docs = spark.createDataFrame(_rows(), SCHEMA).where("doc_id is not null").dropDuplicates()
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, base)
+    after_the_cut, found, _ = cut._jdf.queryExecution().executedPlan().toString().partition("MapInArrow cut(")
+    assert found and "Exchange" not in after_the_cut
+    expected = {r["doc_id"]: (r["lang"], r["source"]) for r in docs.collect()}
+    assert {r["doc_id"]: (r["lang"], r["source"]) for r in cut.collect()} == expected
+
+
+def test_estimates_of_few_groups_are_planned_once(spark, monkeypatch):
+    adaptive, original = [], quality.robust_estimates
+
+    def watched(*args):
+        adaptive.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return original(*args)
+
+    monkeypatch.setattr(quality, "robust_estimates", watched)
+    docs = spark.createDataFrame(_rows(), SCHEMA)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    few, many = (quality.judge_quality(docs, n).select("doc_id", "kept") for n in (quality.MOST_SHARED, 0))
+    assert adaptive == ["false", before] and spark.conf.get("spark.sql.adaptive.enabled") == before
+    assert Counter(few.collect()) == Counter(many.collect())
+
+
 @pytest.mark.parametrize("stage", FILTERS)
 def test_no_documents(spark, base, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), base).collect() == []
